@@ -51,7 +51,7 @@ def enrich_detections(tagged: DataFrame, weather: DataFrame) -> DataFrame:
     joined = d.join(
         w, (d["_day"] == w["_wday"]) & (d["city"] == w["_wcity"]), "left")
     return joined.select(
-        *[c for c in S.DETECTION_COLUMNS if c not in ("acq_date",)][:5],
+        "latitude", "longitude", "brightness", "scan", "track",
         F.col("_day").alias("acq_date"),
         "acq_time", "satellite", "instrument", "confidence", "version",
         "bright_t31", "frp", "daynight", "type", "city",
@@ -86,8 +86,14 @@ def combine_fire_weather(tagged: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def fill_sentinels(df: DataFrame) -> DataFrame:
-    """Fill missing detection values and two weather divisors with the sentinels."""
-    return df.fillna(S.NUMERIC_FILLS).fillna(S.TEXT_FILLS)
+    """Replace NULL detection values and two NULL weather divisors with the sentinels.
+
+    Only NULL is replaced; a NaN stays NaN.
+    """
+    fills = {**S.NUMERIC_FILLS, **S.TEXT_FILLS}
+    return df.withColumns({
+        c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in fills.items()
+    })
 
 
 def label_rows(df: DataFrame) -> DataFrame:
