@@ -59,13 +59,8 @@ def enrich_detections(tagged: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def combine_fire_weather(tagged: DataFrame, weather: DataFrame) -> DataFrame:
-    """The combined fact table: tagged detections fully joined with site weather.
-
-    Keys come from the detection side, else from the weather side.  Missing
-    values are filled with the "no detection" sentinels and ``in_modis`` labels
-    rows with a real detection.  Columns follow ``schemas.COMBINED_COLUMNS``.
-    """
+def detection_rows(tagged: DataFrame, weather: DataFrame) -> DataFrame:
+    """The detection side of the combined table: every tagged row with its day's weather."""
     w = weather_days(weather)
     d = _with_day(tagged)
     matched = d.join(
@@ -75,14 +70,31 @@ def combine_fire_weather(tagged: DataFrame, weather: DataFrame) -> DataFrame:
         "weather_latitude", "weather_longitude", *S.FACT_MEASURES,
         *S.FACT_DETECTION_COLUMNS,
     )
+    return label_rows(fill_sentinels(matched))
+
+
+def weather_only_rows(tagged: DataFrame, weather: DataFrame) -> DataFrame:
+    """The weather side of the combined table: weather rows of days without a tagged detection."""
+    w = weather_days(weather)
+    d = _with_day(tagged)
     tagged_days = d.where(F.col("_day").isNotNull()).select(
         F.col("_day").alias("_wday"), F.col("city").alias("_wcity")).distinct()
-    weather_only = w.join(tagged_days, ["_wday", "_wcity"], "left_anti").select(
+    rows = w.join(tagged_days, ["_wday", "_wcity"], "left_anti").select(
         F.col("_wday").alias("date"), F.col("_wcity").alias("city"),
         "weather_latitude", "weather_longitude", *S.FACT_MEASURES,
         *[F.lit(None).cast(d.schema[c].dataType).alias(c) for c in S.FACT_DETECTION_COLUMNS],
     )
-    return label_rows(fill_sentinels(matched.unionByName(weather_only)))
+    return label_rows(fill_sentinels(rows))
+
+
+def combine_fire_weather(tagged: DataFrame, weather: DataFrame) -> DataFrame:
+    """The combined fact table: tagged detections fully joined with site weather.
+
+    Keys come from the detection side, else from the weather side.  Missing
+    values are filled with the "no detection" sentinels and ``in_modis`` labels
+    rows with a real detection.  Columns follow ``schemas.COMBINED_COLUMNS``.
+    """
+    return detection_rows(tagged, weather).unionByName(weather_only_rows(tagged, weather))
 
 
 def fill_sentinels(df: DataFrame) -> DataFrame:

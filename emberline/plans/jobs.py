@@ -274,3 +274,19 @@ def approx_frp_quantiles(spark, root, qs=(0.5, 0.9, 0.99), accuracy: int = 10_00
     return stats.approx_quantiles(rows, "frp", list(qs), accuracy, by=["year"]).select(
         F.col("year").cast("int"), F.col("q").cast("double"), F.col("value").cast("double"),
         F.col("n").cast("long"))
+
+
+# Validated detections tagged with sites (the final state of the detection stream).
+
+def validated_tagged(spark, root):
+    """Distinct valid detections tagged with every site box containing them."""
+    from emberline.operators import spatial
+    from emberline.streaming.detections import TAGGED_STREAM_COLUMNS
+    valid = validate_detections(spark, root)
+    return spatial.tag_sites(valid, tables.read_sites(spark, root)).select(*TAGGED_STREAM_COLUMNS)
+
+
+def approx_fire_days_by_city_year(spark, root):
+    """Distinct fire days per city and year with a fixed-size day bitmap per group."""
+    return stats.distinct_days_by_year(validated_tagged(spark, root), ["city"], "acq_date").withColumnRenamed(
+        "n_days", "approx_fire_days")

@@ -115,3 +115,23 @@ NUMERIC_FILLS = {
     "shortwave_radiation_sum": 0.0, "et0_fao_evapotranspiration": 0.0,
 }
 TEXT_FILLS = {"satellite": "Unknown", "instrument": "Unknown", "daynight": "Unknown", "version": "0.0"}
+
+
+def processed_schema() -> T.StructType:
+    """Schema of the processed fact table, for reading stored copies without inference."""
+    text = {"city", "satellite", "instrument", "version", "daynight"}
+    ints = {"confidence", "type"}
+    fields = []
+    for c in PROCESSED_COLUMNS:
+        if c == "date":
+            t = T.DateType()
+        elif c == "in_modis":
+            t = T.BooleanType()
+        elif c in text:
+            t = T.StringType()
+        elif c in ints:
+            t = T.IntegerType()
+        else:
+            t = T.DoubleType()
+        fields.append(T.StructField(c, t))
+    return T.StructType(fields)
