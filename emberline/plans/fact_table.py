@@ -25,9 +25,17 @@ def tagged(detections: DataFrame, sites: DataFrame) -> DataFrame:
     return spatial.tag_sites(detections.select(*S.DETECTION_COLUMNS), sites)
 
 
-def processed(combined: DataFrame, daylight_divisor: float = 24.0, slice_rows: int | None = None) -> DataFrame:
-    """Combined rows with the eleven derived features, in ``PROCESSED_COLUMNS`` order."""
+def processed(combined: DataFrame, daylight_divisor: float = 24.0, slice_rows: int | None = None,
+              stage: bool = True) -> DataFrame:
+    """Combined rows with the eleven derived features, in ``PROCESSED_COLUMNS`` order.
+
+    The rolling sum reads the combined rows several times (day statistics,
+    slices, tails); with ``stage`` the combined rows are written once to the
+    shared work folder first, so the joins behind them run once.
+    """
     kwargs = {} if slice_rows is None else {"slice_rows": slice_rows}
+    if stage:
+        combined = tables.materialize(combined, "combined")
     with_rolling = rolling.rolling_sum_rows(
         combined, value="precipitation_sum", out="new_cumulative_precipitation", rows=7, **kwargs)
     return with_rolling.withColumns(FT.row_features(daylight_divisor)).select(*S.PROCESSED_COLUMNS)

@@ -209,8 +209,14 @@ def fire_episodes(spark, root, max_gap: int = 1):
     return EP.fire_episodes(R.fire_rows(processed(spark, root)), max_gap)
 
 
+def staged_fire_rows(spark, root):
+    """Fire rows with the columns the episode jobs use, written once to the work folder."""
+    return tables.materialize(R.fire_rows(processed(spark, root)).select(
+        "city", "date", "latitude", "longitude", "new_fire_intensity"), "fire-rows")
+
+
 def _episode_rows(spark, root, max_gap: int = 1):
-    fire = R.fire_rows(processed(spark, root))
+    fire = staged_fire_rows(spark, root)
     return EP.rows_with_episode(fire, EP.fire_episodes(fire, max_gap))
 
 
@@ -229,8 +235,8 @@ def largest_fire_area(spark, root, max_gap: int = 1):
 
 def city_year_fire_summary(spark, root, max_gap: int = 1):
     """Per city and year: detections, fire days, peak intensity, episodes begun and their largest area."""
-    fire = R.fire_rows(processed(spark, root))
-    rows = EP.rows_with_episode(fire, EP.fire_episodes(fire, max_gap))
+    fire = staged_fire_rows(spark, root)
+    rows = tables.materialize(EP.rows_with_episode(fire, EP.fire_episodes(fire, max_gap)), "episode-rows")
     per_year = fire.withColumn("year", F.year("date")).groupBy("city", "year").agg(
         F.count(F.lit(1)).cast("long").alias("n_detections"),
         F.count_distinct("date").cast("long").alias("fire_days"),

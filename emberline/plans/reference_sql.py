@@ -369,7 +369,7 @@ FROM c, auc
 
 REGRESSION_METRICS_SQL = FACT_TABLE_CTE + """
 , s AS (SELECT brightness AS label, COALESCE(300 + 2 * temperature_2m_max, 300) AS prediction
-        FROM fire WHERE brightness IS NOT NULL)
+        FROM processed WHERE in_modis AND brightness IS NOT NULL)
 SELECT count(*) AS n, sqrt(avg((label - prediction) ^ 2)) AS rmse, avg(abs(label - prediction)) AS mae,
        1 - sum((label - prediction) ^ 2) / NULLIF(sum((label - (SELECT avg(label) FROM s)) ^ 2), 0) AS r2
 FROM s
@@ -406,7 +406,7 @@ GROUP BY a.city, a.day
 
 EXPAND_WEATHER_PAYLOADS_SQL = f"""
 WITH p AS (SELECT *, CAST(greatest(0, least(
-             greatest(COALESCE(len(temperature_2m_max), -1), COALESCE(len(weather_code), -1)),
+             greatest(""" + ", ".join(f"COALESCE(len({m}), -1)" for m in _MEASURES.split(", ")) + """),
              CASE WHEN step_s > 0 AND end_s > start_s THEN ceil((end_s - start_s) / step_s) ELSE 0 END))
              AS BIGINT) AS n
            FROM weather_payloads),

@@ -23,6 +23,7 @@ from emberline.functions import features as FT
 from emberline.functions import parsing as P
 from emberline.operators import stats
 from emberline.sources import schemas as S
+from emberline.sources.tables import materialize
 
 INTENSITY_METRICS = ["avg_brightness", "avg_intensity"]
 CONDITION_METRICS = ["avg_dryness", "avg_precipitation", "avg_humidity", "avg_risk"]
@@ -86,9 +87,11 @@ def dryness_median(processed: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 def risk_by_dryness_precip(processed: DataFrame) -> DataFrame:
     """Average fire risk by dryness class (exact lower median split) and precipitation class."""
-    median, _ = stats.exact_lower_quantile(processed, "new_dryness_index", 0.5)
+    rows = materialize(processed.select(
+        "new_dryness_index", "new_cumulative_precipitation", "new_fire_risk"), "risk-input")
+    median, _ = stats.exact_lower_quantile(rows, "new_dryness_index", 0.5)
     m = F.lit(median).cast("double")
-    return processed.groupBy(
+    return rows.groupBy(
         FT.dryness_band("new_dryness_index", m).alias("dryness_c"),
         FT.precipitation_band("new_cumulative_precipitation").alias("cp_c"),
     ).agg(F.avg("new_fire_risk").alias("avg_risk"))
@@ -128,6 +131,7 @@ def pairwise_distributions(processed: DataFrame, columns: list[str] | None = Non
     pass by exploding each row into its pair cells before a partial aggregation.
     """
     columns = columns or PAIRWISE_COLUMNS
+    processed = materialize(processed.select("new_fire_intensity", *columns), "pairwise-input")
     bounds = processed.agg(*[F.min(c).alias(f"{c}__lo") for c in columns],
                            *[F.max(c).alias(f"{c}__hi") for c in columns]).first()
     binned = processed.select(
@@ -205,7 +209,9 @@ def yearly_peak_rows(processed: DataFrame) -> DataFrame:
     The per-year maxima hold one row per calendar year, so broadcasting them is
     bounded by construction and the fact table is not shuffled.
     """
-    rows = _year(processed.where(F.col("date").isNotNull() & F.col("new_fire_intensity").isNotNull()))
+    rows = materialize(_year(processed.where(
+        F.col("date").isNotNull() & F.col("new_fire_intensity").isNotNull())).select(
+        "year", "city", "date", "latitude", "longitude", "new_fire_intensity"), "peak-input")
     peaks = rows.groupBy("year").agg(F.max("new_fire_intensity").alias("max_intensity"))
     return rows.join(F.broadcast(peaks), "year").where(
         F.col("new_fire_intensity") == F.col("max_intensity")
@@ -272,6 +278,8 @@ def drought_index(processed: DataFrame) -> DataFrame:
     The per-city means hold one row per city; the join is left to the planner,
     which broadcasts them when small.
     """
+    processed = materialize(processed.select(
+        "city", "date", "precipitation_sum", "new_cumulative_precipitation"), "drought-input")
     means = processed.groupBy("city").agg(F.avg("precipitation_sum").alias("_m"))
     return processed.join(means, "city").select(
         "city", "date", "new_cumulative_precipitation",

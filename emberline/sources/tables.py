@@ -62,3 +62,17 @@ def work_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under the shared work folder."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet in the shared work folder and return a reader of it.
+
+    Used where one intermediate feeds several branches of a plan or several
+    passes: each consumer then scans a compact columnar table (with column
+    pruning and filter push-down) instead of recomputing the joins behind it,
+    and a lost executor recomputes from the written table, not from the start.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -67,19 +67,35 @@ def _close(x, y, rel: float) -> bool:
 
 
 def same_rows(a_records, b_records, rel: float = 1e-7) -> bool:
-    """Multiset equality with a relative tolerance on floats."""
-    a, b = rows_of(a_records, 17), rows_of(b_records, 17)
-    if len(a) != len(b):
+    """Multiset equality with a relative tolerance on floats.
+
+    Rows are grouped by their non-float values; inside a group they are paired
+    in order of their float values and compared with the tolerance.
+    """
+    if len(a_records) != len(b_records):
         return False
-    a_key, b_key = rows_of(a_records, 6), rows_of(b_records, 6)
-    if a_key != b_key:
+
+    def grouped(records):
+        groups: dict = {}
+        for r in records:
+            vals = tuple(_norm(v, 17) for v in r)
+            key = tuple("<f>" if isinstance(v, float) else v for v in vals)
+            groups.setdefault(str(key), []).append(vals)
+        for rows in groups.values():
+            rows.sort(key=lambda t: tuple((-math.inf if not isinstance(v, float) else v) for v in t))
+        return groups
+
+    ga, gb = grouped(a_records), grouped(b_records)
+    if ga.keys() != gb.keys():
         return False
-    order_a = sorted(range(len(a)), key=lambda i: (str(a_key[i]), str(a[i])))
-    order_b = sorted(range(len(b)), key=lambda i: (str(b_key[i]), str(b[i])))
-    return all(
-        all(_close(x, y, rel) for x, y in zip(a[i], b[j]))
-        for i, j in zip(order_a, order_b)
-    )
+    for k, rows_a in ga.items():
+        rows_b = gb[k]
+        if len(rows_a) != len(rows_b):
+            return False
+        for ra, rb in zip(rows_a, rows_b):
+            if not all(_close(x, y, rel) for x, y in zip(ra, rb)):
+                return False
+    return True
 
 
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
