@@ -23,10 +23,8 @@ def detection_day(acq_date) -> Column:
     Text that does not give a real calendar date yields NULL.
     """
     head = F.substring(F.regexp_replace(F.trim(_col(acq_date)), "/", "-"), 1, 10)
-    return F.when(
-        head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-        F.try_to_date(head, "yyyy-MM-dd"),
-    )
+    # After the format check a plain cast parses the text; impossible days give NULL.
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
 
 
 def strict_detection_day(acq_date) -> Column:

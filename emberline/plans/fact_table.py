@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions import features as FT
+from emberline.functions import parsing as P
 from emberline.operators import joins, rolling, spatial
 from emberline.sources import schemas as S
 from emberline.sources import tables
@@ -25,19 +26,30 @@ def tagged(detections: DataFrame, sites: DataFrame) -> DataFrame:
     return spatial.tag_sites(detections.select(*S.DETECTION_COLUMNS), sites)
 
 
+# Largest number of rows one city may have for its rolling sum to run as one
+# sorted window in one task; larger cities use the sliced plan.
+SINGLE_TASK_ROWS = 2_000_000
+
+
 def processed(combined: DataFrame, daylight_divisor: float = 24.0, slice_rows: int | None = None,
-              stage: bool = True) -> DataFrame:
+              city_rows_bound: int | None = None) -> DataFrame:
     """Combined rows with the eleven derived features, in ``PROCESSED_COLUMNS`` order.
 
-    The rolling sum reads the combined rows several times (day statistics,
-    slices, tails); with ``stage`` the combined rows are written once to the
-    shared work folder first, so the joins behind them run once.
+    ``city_rows_bound`` is an upper bound on the rows of any one city.  When it
+    is known and at most ``SINGLE_TASK_ROWS``, the rolling sum is one window per
+    city.  Otherwise the sliced plan of ``operators.rolling`` is used, which
+    never puts more than ``slice_rows`` rows of a city-day in one task; it reads
+    the combined rows several times, so they are first written once to the
+    shared work folder and the joins behind them run once.
     """
-    kwargs = {} if slice_rows is None else {"slice_rows": slice_rows}
-    if stage:
+    if city_rows_bound is not None and city_rows_bound <= SINGLE_TASK_ROWS:
+        with_rolling = rolling.rolling_sum_rows_simple(
+            combined, value="precipitation_sum", out="new_cumulative_precipitation", rows=7)
+    else:
+        kwargs = {} if slice_rows is None else {"slice_rows": slice_rows}
         combined = tables.materialize(combined, "combined")
-    with_rolling = rolling.rolling_sum_rows(
-        combined, value="precipitation_sum", out="new_cumulative_precipitation", rows=7, **kwargs)
+        with_rolling = rolling.rolling_sum_rows(
+            combined, value="precipitation_sum", out="new_cumulative_precipitation", rows=7, **kwargs)
     return with_rolling.withColumns(FT.row_features(daylight_divisor)).select(*S.PROCESSED_COLUMNS)
 
 
@@ -51,8 +63,25 @@ def combined_from(spark: SparkSession, root: str) -> DataFrame:
     return joins.combine_fire_weather(tagged_from(spark, root), tables.read_weather(spark, root))
 
 
+def city_rows_bound(detections: DataFrame, weather: DataFrame) -> int:
+    """An upper bound on the combined rows of any one city.
+
+    A city holds at most every detection, each joined with the most weather
+    rows any city-day has, plus all weather rows.  The detection count comes
+    from Parquet footers; the weather statistics are one small aggregation
+    (raw row counts, which bound the de-duplicated ones).
+    """
+    w = weather.groupBy("city", P.utc_day("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    stats = w.agg(F.max("n").alias("per_day"), F.sum("n").alias("total")).first()
+    per_day = max(1, stats["per_day"] or 0)
+    return detections.count() * per_day + (stats["total"] or 0)
+
+
 def processed_from(spark: SparkSession, root: str) -> DataFrame:
-    return processed(combined_from(spark, root))
+    detections, weather = tables.read_detections(spark, root), tables.read_weather(spark, root)
+    bound = city_rows_bound(detections, weather)
+    combined = joins.combine_fire_weather(tagged(detections, tables.read_sites(spark, root)), weather)
+    return processed(combined, city_rows_bound=bound)
 
 
 def enriched_from(spark: SparkSession, root: str) -> DataFrame:

@@ -144,3 +144,15 @@ def test_episode_gaps_and_ids(spark):
     got = [(r["date"].day, r["date_diff"], r["group_id"])
            for r in episodes.fire_episodes(fire).orderBy("date").collect()]
     assert got == [(1, 1, 0), (2, 1, 0), (5, 3, 1), (6, 1, 1)]
+
+
+def test_sliced_and_single_window_fact_tables_agree(spark, odd_tables):
+    from emberline.sources import tables
+    combined = FTB.combined_from(spark, odd_tables)
+    sliced = FTB.processed(combined, slice_rows=50)
+    single = FTB.processed(combined, city_rows_bound=0)
+    cols = [F.round(c, 6).alias(c) if c.startswith("new_") else F.col(c) for c in S.PROCESSED_COLUMNS]
+    a, b = sliced.select(*cols), single.select(*cols)
+    assert a.count() == b.count() == combined.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    del tables
