@@ -113,6 +113,16 @@ def _tuned(estimator, grid_values: dict, train: DataFrame, folds: int, paralleli
     return cv.fit(train)
 
 
+def input_profile(processed: DataFrame, cols) -> dict:
+    """NULL counts of the features and class balance of the label, as small collected tables."""
+    from emberline.operators import stats
+    data = processed.select("in_modis", *cols)
+    return {
+        "null_counts": [tuple(r) for r in stats.null_counts(data).collect()],
+        "class_balance": tuple(stats.class_balance(data, "in_modis").first()),
+    }
+
+
 def linear_input(processed: DataFrame, cols=FS.LINEAR15) -> DataFrame:
     """label, keys and the linear features; rows with any NULL feature are dropped."""
     base = processed.select("city", "date", PR.label_column("in_modis").alias("label"), *cols)
@@ -138,7 +148,12 @@ def _tuned_classifier(processed: DataFrame, estimator, grid: dict, cols, seed: i
 
 def logistic_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int = 123, folds: int = 3,
                               grid: dict | None = None, parallelism: int = 4) -> TrainResult:
-    """Logistic regression tuned by keyed three-fold cross-validation on AUC, then refit."""
+    """Logistic regression tuned by keyed three-fold cross-validation on AUC, then refit.
+
+    Before training, the NULL counts of the features and the class balance of
+    the input are computed and returned in ``extras["profile"]``.
+    """
+    profile = input_profile(processed, cols)
     data = linear_input(processed, cols)
     est = LogisticRegression(labelCol="label", featuresCol="features")
     model, best, pred, train, _ = _tuned_classifier(processed, est, grid or LOGISTIC_GRID, cols, seed,
@@ -150,7 +165,7 @@ def logistic_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int
         ("best_max_iter", float(best.getOrDefault("maxIter"))),
         ("best_reg_param", float(best.getOrDefault("regParam"))),
         ("best_elastic_net", float(best.getOrDefault("elasticNetParam"))),
-    ], extras={"train": train})
+    ], extras={"train": train, "profile": profile})
 
 
 def svm_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int = 123, folds: int = 3,
@@ -266,12 +281,19 @@ def log_forest_brightness(processed: DataFrame, cols=FS.REG13, target: str = "br
 
 
 def boosted_confidence(processed: DataFrame, cols=FS.BOOST19, required=FS.BOOST20, target: str = "confidence",
-                       seed: int = 42, max_iter: int = 500, checkpoint_interval: int = 10) -> TrainResult:
+                       seed: int = 42, max_iter: int = 500, checkpoint_interval: int = 10,
+                       model_dir: str | None = None) -> TrainResult:
     """Boosted regression of confidence, on raw and on min-max scaled features.
 
-    Long boosting runs checkpoint their intermediate predictions every
+    Long boosting runs checkpoint their intermediate state every
     ``checkpoint_interval`` rounds, so a lost executor does not replay them all.
+    With ``model_dir``, each finished run's pipeline is saved there and a rerun
+    loads it instead of training again, so a stopped job resumes after the last
+    finished run.  The two runs are independent and train concurrently.
     """
+    import os
+    from concurrent.futures import ThreadPoolExecutor
+
     base = PR.complete_rows(processed.select("city", "date", *required, target), list(required) + [target])
     base = base.select("city", "date", *[F.col(c).cast("double") for c in cols],
                        F.col(target).cast("double").alias("label"))
@@ -283,17 +305,30 @@ def boosted_confidence(processed: DataFrame, cols=FS.BOOST19, required=FS.BOOST2
                             stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed,
                             checkpointInterval=checkpoint_interval, cacheNodeIds=True)
 
-    rows, models = [], {}
     runs = {
         "raw": [PR.assembler(list(cols)), booster("features")],
         "scaled": [PR.assembler(list(cols), "raw_features"),
                    MinMaxScaler(inputCol="raw_features", outputCol="features"), booster("features")],
     }
-    for run, stages in runs.items():
-        model = Pipeline(stages=stages).fit(train)
+
+    def fit(run: str) -> PipelineModel:
+        path = os.path.join(model_dir, run) if model_dir else None
+        if path:
+            try:
+                return PipelineModel.load(path)
+            except Exception:
+                pass
+        model = Pipeline(stages=runs[run]).fit(train)
+        if path:
+            model.write().overwrite().save(path)
+        return model
+
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        models = dict(zip(runs, pool.map(fit, list(runs))))
+    rows = []
+    for run, model in models.items():
         reg = M.regression_values(model.transform(test))
         rows += [(run, "rmse", reg["rmse"]), (run, "r2", reg["r2"])]
-        models[run] = model
     return TrainResult(models["raw"], test, rows, extras={"models": models})
 
 

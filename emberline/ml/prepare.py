@@ -116,6 +116,12 @@ def city_index(df: DataFrame, city: str = "city") -> DataFrame:
                          (F.row_number().over(w) - 1).cast("double").alias("city_index"))
 
 
+def index_category(col: str = "city", out: str = "city_index"):
+    """Encoder of a text column by descending frequency, ties alphabetical; NULL and unseen skipped."""
+    from pyspark.ml.feature import StringIndexer
+    return StringIndexer(inputCol=col, outputCol=out, handleInvalid="skip", stringOrderType="frequencyDesc")
+
+
 def assembler(cols: list[str], out: str = "features", invalid: str = "error") -> VectorAssembler:
     """Pack columns into a vector; invalid (NULL/NaN) rows raise, or are skipped with 'skip'."""
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid=invalid)
@@ -124,8 +130,9 @@ def assembler(cols: list[str], out: str = "features", invalid: str = "error") ->
 def complete_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows with no NULL (and no NaN) in ``cols``."""
     cond = None
+    schema = df.schema
     for c in cols:
-        dtype = df.schema[c].dataType.typeName()
+        dtype = schema[c].dataType.typeName()
         ok = F.col(c).isNotNull()
         if dtype in ("double", "float"):
             ok = ok & ~F.isnan(c)

@@ -98,7 +98,8 @@ def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str =
     Groups with fewer than three distinct points, or only collinear points,
     get 0.  The result does not depend on how the points are partitioned.
     """
-    key_fields = [points.schema[k] for k in keys]
+    schema = points.schema
+    key_fields = [schema[k] for k in keys]
     vertex_schema = T.StructType(key_fields + [
         T.StructField(x, T.DoubleType()), T.StructField(y, T.DoubleType())])
     vertices = points.select(*keys, F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y)) \

@@ -79,10 +79,11 @@ def weather_only_rows(tagged: DataFrame, weather: DataFrame) -> DataFrame:
     d = _with_day(tagged)
     tagged_days = d.where(F.col("_day").isNotNull()).select(
         F.col("_day").alias("_wday"), F.col("city").alias("_wcity")).distinct()
+    schema = tagged.schema
     rows = w.join(tagged_days, ["_wday", "_wcity"], "left_anti").select(
         F.col("_wday").alias("date"), F.col("_wcity").alias("city"),
         "weather_latitude", "weather_longitude", *S.FACT_MEASURES,
-        *[F.lit(None).cast(d.schema[c].dataType).alias(c) for c in S.FACT_DETECTION_COLUMNS],
+        *[F.lit(None).cast(schema[c].dataType).alias(c) for c in S.FACT_DETECTION_COLUMNS],
     )
     return label_rows(fill_sentinels(rows))
 
@@ -103,8 +104,9 @@ def fill_sentinels(df: DataFrame) -> DataFrame:
     Only NULL is replaced; a NaN stays NaN.
     """
     fills = {**S.NUMERIC_FILLS, **S.TEXT_FILLS}
+    schema = df.schema
     return df.withColumns({
-        c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in fills.items()
+        c: F.coalesce(F.col(c), F.lit(v).cast(schema[c].dataType)) for c, v in fills.items()
     })
 
 

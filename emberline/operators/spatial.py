@@ -23,6 +23,13 @@ DEFAULT_CELL_DEGREES = 1.0
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+def bbox_filter(df: DataFrame, lat: float, lon: float, half_width: float,
+                lat_col: str = "latitude", lon_col: str = "longitude") -> DataFrame:
+    """Rows inside one square box in degrees, all four edges inclusive (pushed to the scan)."""
+    return df.where(F.col(lat_col).between(lat - half_width, lat + half_width)
+                    & F.col(lon_col).between(lon - half_width, lon + half_width))
+
+
 def site_cells(sites: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
     """One row per (site, grid cell) the site's box touches, with the box bounds."""
     c = F.lit(float(cell))

@@ -159,6 +159,12 @@ def fire_days_by_city_year(spark, root):
     return R.fire_days_by_city_year(processed(spark, root))
 
 
+def fire_days_matrix(spark, root):
+    """Distinct fire days as a year x city matrix, one column per site."""
+    cities = [r[0] for r in tables.read_sites(spark, root).select("city").distinct().orderBy("city").collect()]
+    return R.fire_days_matrix(fire_days_by_city_year(spark, root), cities)
+
+
 def daily_detection_counts(spark, root):
     return R.daily_detection_counts(processed(spark, root))
 

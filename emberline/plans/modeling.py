@@ -8,6 +8,7 @@ rows without refitting.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.ml import PipelineModel
@@ -23,6 +24,7 @@ from emberline.operators import stats
 from emberline.plans.jobs import processed
 from emberline.sources import tables
 
+log = logging.getLogger(__name__)
 
 def _one_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(values.values())], schema)
@@ -116,7 +118,11 @@ def gbt_occurrence(spark, root):
 
 
 def logistic_occurrence_tuned(spark, root):
-    return MD.logistic_occurrence_tuned(processed(spark, root)).metrics_frame(spark)
+    result = MD.logistic_occurrence_tuned(processed(spark, root))
+    profile = result.extras["profile"]
+    log.info("linear model input: NULL counts %s; class balance %s",
+             profile["null_counts"], profile["class_balance"])
+    return result.metrics_frame(spark)
 
 
 def linear_input_profile(spark, root) -> tuple[DataFrame, DataFrame]:
@@ -147,8 +153,8 @@ def log_forest_brightness(spark, root):
 
 
 def boosted_confidence(spark, root):
-    return MD.boosted_confidence(processed(spark, root)).metrics_frame(
-        spark, "run STRING, metric STRING, value DOUBLE")
+    result = MD.boosted_confidence(processed(spark, root), model_dir=model_path(spark, root, "boosted_confidence"))
+    return result.metrics_frame(spark, "run STRING, metric STRING, value DOUBLE")
 
 
 def two_stage_frp(spark, root):
@@ -162,21 +168,39 @@ def occurrence_model_comparison(spark, root, seed: int = 42):
         "date_timestamp", PR.date_timestamp("date"))
     sided = MD.checkpointed(PR.keyed_split(data, (0.8, 0.2), seed))
     train, test = sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
-    results = {}
-    results["random_forest"] = _fit_eval(MD.RandomForestClassifier(
-        labelCol="label", featuresCol="features", numTrees=50, maxDepth=15,
-        featureSubsetStrategy="sqrt", seed=seed), cols, train, test)
-    results["gbt"] = _fit_eval(MD.GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=25, maxDepth=10, stepSize=0.1,
-        subsamplingRate=0.8, seed=seed), cols, train, test)
-    for name, est, grid in (
-        ("logistic", MD.LogisticRegression(labelCol="label", featuresCol="features"), MD.LOGISTIC_GRID),
-        ("linear_svm", MD.LinearSVC(labelCol="label", featuresCol="features"), MD.SVM_GRID),
-    ):
-        _, _, pred, _, _ = MD._tuned_classifier(None, est, grid, cols, seed, 3, 4, split=(train, test))
-        results[name] = M.accuracy_and_f1(pred)
-    mlp = MD.mlp_occurrence(None, cols, seed=seed, split=(train, test))
-    results["mlp"] = (dict(mlp.metrics)["accuracy"], dict(mlp.metrics)["weighted_f1"])
+    from concurrent.futures import ThreadPoolExecutor
+
+    def random_forest():
+        return _fit_eval(MD.RandomForestClassifier(
+            labelCol="label", featuresCol="features", numTrees=50, maxDepth=15,
+            featureSubsetStrategy="sqrt", seed=seed), cols, train, test)
+
+    def gbt():
+        return _fit_eval(MD.GBTClassifier(
+            labelCol="label", featuresCol="features", maxIter=25, maxDepth=10, stepSize=0.1,
+            subsamplingRate=0.8, seed=seed), cols, train, test)
+
+    def tuned(est, grid):
+        def run():
+            _, _, pred, _, _ = MD._tuned_classifier(None, est, grid, cols, seed, 3, 4, split=(train, test))
+            return M.accuracy_and_f1(pred)
+        return run
+
+    def mlp():
+        m = dict(MD.mlp_occurrence(None, cols, seed=seed, split=(train, test)).metrics)
+        return m["accuracy"], m["weighted_f1"]
+
+    trainers = {
+        "random_forest": random_forest,
+        "gbt": gbt,
+        "logistic": tuned(MD.LogisticRegression(labelCol="label", featuresCol="features"), MD.LOGISTIC_GRID),
+        "linear_svm": tuned(MD.LinearSVC(labelCol="label", featuresCol="features"), MD.SVM_GRID),
+        "mlp": mlp,
+    }
+    # The five fits are independent Spark jobs; running them side by side keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=len(trainers)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in trainers.items()}
+        results = {name: f.result() for name, f in futures.items()}
     order = ["random_forest", "gbt", "logistic", "linear_svm", "mlp"]
     best = max(order, key=lambda n: (results[n][0] if results[n][0] is not None else -1.0, -order.index(n)))
     rows = [(n, results[n][0], results[n][1], n == best) for n in order]

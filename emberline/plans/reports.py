@@ -172,6 +172,16 @@ def fire_days_by_city_year(processed: DataFrame) -> DataFrame:
     return days.groupBy("year", "city").agg(F.count(F.lit(1)).cast("long").alias("unique_wildfire_days"))
 
 
+def fire_days_matrix(by_city_year: DataFrame, cities: list[str] | None = None) -> DataFrame:
+    """Fire days as a year x city matrix; a city without fire days in a year is NULL.
+
+    Listing ``cities`` fixes the columns and spares Spark a pass to find them.
+    """
+    grouped = by_city_year.groupBy("year")
+    pivoted = grouped.pivot("city", cities) if cities is not None else grouped.pivot("city")
+    return pivoted.agg(F.first("unique_wildfire_days"))
+
+
 def daily_detection_counts(processed: DataFrame) -> DataFrame:
     return _year(wildfire_rows(processed)).groupBy("year", "date", "city").agg(
         F.count(F.lit(1)).cast("long").alias("daily_wildfire_count"))

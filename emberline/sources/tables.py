@@ -38,6 +38,41 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(S.PAYLOAD_SCHEMA).parquet(table_path(root, "weather_payloads"))
 
 
+# The ten sites of the original study: name, centre latitude, centre longitude
+# (degrees); every box has a half-width of 0.5 degrees.
+DEFAULT_SITES = [
+    ("Fort McMurray", 56.7265, -111.379),
+    ("Kelowna", 49.888, -119.496),
+    ("Kamloops", 50.6745, -120.3273),
+    ("Prince George", 53.9171, -122.7497),
+    ("Vancouver Island", 49.6508, -125.4492),
+    ("Lytton", 50.2316, -121.5824),
+    ("Penticton", 49.4991, -119.5937),
+    ("Williams Lake", 52.141, -122.141),
+    ("Grande Prairie", 55.1707, -118.7884),
+    ("Edson", 53.581, -116.439),
+]
+
+
+def site_table(spark: SparkSession, rows=None, half_width: float = 0.5) -> DataFrame:
+    """A sites table from (city, latitude, longitude) rows; the ten default sites if none given."""
+    rows = DEFAULT_SITES if rows is None else rows
+    return spark.createDataFrame(
+        [(i, city, float(lat), float(lon), float(half_width)) for i, (city, lat, lon) in enumerate(rows)],
+        S.SITE_SCHEMA)
+
+
+def select_existing(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Project ``cols`` in list order, ignoring names the frame does not have."""
+    present = set(df.columns)
+    return df.select(*[c for c in cols if c in present])
+
+
+def preview_rows(df: DataFrame, cols: list[str], n: int, order: list[str]) -> DataFrame:
+    """The first ``n`` rows of a projection under an explicit order, so previews repeat."""
+    return df.select(*cols).orderBy(*order).limit(n)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

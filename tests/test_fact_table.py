@@ -147,7 +147,6 @@ def test_episode_gaps_and_ids(spark):
 
 
 def test_sliced_and_single_window_fact_tables_agree(spark, odd_tables):
-    from emberline.sources import tables
     combined = FTB.combined_from(spark, odd_tables)
     sliced = FTB.processed(combined, slice_rows=50)
     single = FTB.processed(combined, city_rows_bound=0)
@@ -155,4 +154,3 @@ def test_sliced_and_single_window_fact_tables_agree(spark, odd_tables):
     a, b = sliced.select(*cols), single.select(*cols)
     assert a.count() == b.count() == combined.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    del tables
