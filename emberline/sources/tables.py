@@ -81,10 +81,12 @@ def work_dir(spark: SparkSession) -> str:
     private folder, which is then registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured or registered:
+        if not registered:
+            # DataFrame.checkpoint() and tree-model checkpoints need it registered.
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured or registered
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
