@@ -165,6 +165,16 @@ def fire_days_matrix(spark, root):
     return R.fire_days_matrix(fire_days_by_city_year(spark, root), cities)
 
 
+def fire_season_bounds(spark, root):
+    """First and last fire day, fire days and season length per city and year."""
+    return R.fire_season_bounds(processed(spark, root))
+
+
+def weather_gap_report(spark, root):
+    """Runs of missing weather days per site inside its loaded period."""
+    return WX.weather_gaps(tables.read_weather(spark, root))
+
+
 def daily_detection_counts(spark, root):
     return R.daily_detection_counts(processed(spark, root))
 

@@ -310,3 +310,13 @@ def largest_daily_extent(processed: DataFrame) -> DataFrame:
 
 def fact_columns() -> list[str]:
     return list(S.PROCESSED_COLUMNS)
+
+
+def fire_season_bounds(processed: DataFrame) -> DataFrame:
+    """Per city and year: first and last fire day, distinct fire days and the season's length in days."""
+    return _year(fire_rows(processed)).groupBy("city", "year").agg(
+        F.min("date").alias("first_fire_day"),
+        F.max("date").alias("last_fire_day"),
+        F.count_distinct("date").cast("long").alias("fire_days"),
+    ).select("city", F.col("year").cast("int"), "first_fire_day", "last_fire_day", "fire_days",
+             (F.datediff("last_fire_day", "first_fire_day") + 1).alias("season_days"))

@@ -154,3 +154,16 @@ def test_sliced_and_single_window_fact_tables_agree(spark, odd_tables):
     a, b = sliced.select(*cols), single.select(*cols)
     assert a.count() == b.count() == combined.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_weather_gaps_and_season_bounds(spark):
+    from emberline.plans import reports, weather as WX
+    days = [dt.date(2021, 7, 1), dt.date(2021, 7, 2), dt.date(2021, 7, 5), dt.date(2021, 7, 6), dt.date(2021, 7, 6)]
+    gaps = WX.weather_gaps(weather_rows(spark, "A", days)).collect()
+    assert [(g["gap_start"], g["gap_days"]) for g in gaps] == [(dt.date(2021, 7, 3), 2)]
+    fire = spark.createDataFrame(
+        [(d, "A", True) for d in days] + [(dt.date(2021, 8, 1), "A", False), (None, "A", True)],
+        "date date, city string, in_modis boolean")
+    row = reports.fire_season_bounds(fire).first()
+    assert (row["first_fire_day"], row["last_fire_day"], row["fire_days"], row["season_days"]) == (
+        dt.date(2021, 7, 1), dt.date(2021, 7, 6), 4, 6)
