@@ -6,38 +6,31 @@ by the detection columns, then by the remaining columns.  NULL terms are skipped
 and a frame of NULLs gives NULL.
 
 The obvious plan -- one window partitioned by city -- sends every row of a city
-to one task, and a single city can hold a third of all rows.  This module
-computes the same values without a per-city sort of rows:
-
-1. Per city-day statistics: row count and whether all rows of the day share one
-   precipitation value ("uniform" days; a day is non-uniform only when the
-   weather holds conflicting rows for it).
-2. A compact *tail sequence* per city: for each day, the values of its last
-   ``rows - 1`` rows in order (a uniform day contributes its value that many
-   times).  From it, two small windows give for each day the sums
-   ``T(m)`` of the last ``m`` values before the day, for m = 1..rows-1.
-3. A row at position k of its day gets ``T(rows - k)`` plus the sum of the day's
-   values at positions k-rows+1..k.  For a uniform day that is ``k`` times the
-   day's value (``rows`` times once k >= rows), so only the first ``rows - 1``
-   rows of each day need their exact position.  Those are found with a salted
-   top-k: the day is split into slices of at most ``slice_rows`` rows, each slice
-   ranks its rows, and only each slice's first ``rows - 1`` rows are ranked again
-   across the day.
-
-Every window is partitioned by (city, day, slice) or runs over the compact
-sequence (at most ``rows - 1`` entries per city-day), so no task holds more than
-``slice_rows`` fact rows or one city's day list.
+to one task, and a single city can hold a third of all rows.
+:func:`rolling_sum_rows` computes the same values with bounded tasks:
+
+1. The rows are range-partitioned on (city, row order) into ``partitions``
+   parts.  Spark samples the keys to place the bounds, so a hot city (or a hot
+   city-day) is spread over many balanced parts, and the parts follow the
+   global order.
+2. Inside each part the rows are sorted and numbered.
+3. A tiny table holds the last ``rows - 1`` rows of every part; from it each
+   part gets a *halo*: the ``rows - 1`` rows that precede its first row in
+   the global order (they may come from several earlier parts).
+4. One window partitioned by (part, city) over the part's rows plus its halo
+   gives every row the sum over itself and the ``rows - 1`` rows before it, in
+   the same order as the per-city window, so even the floating-point sums match.
+
+Only the halo tables (``rows - 1`` rows per part) are ever handled whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.sources import schemas as S
 
-DEFAULT_SLICE_ROWS = 1_000_000
-
 
 def order_columns(df: DataFrame, date: str = "date", value: str = "precipitation_sum") -> list[str]:
     """Row order within a city: date, detection columns, the value, then everything else."""
@@ -57,126 +50,49 @@ def rolling_sum_rows_simple(
     return df.withColumn(out, F.sum(value).over(w))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL equals NULL; keeps the left key columns only."""
-    renamed = right.withColumnsRenamed({k: f"_rk_{k}" for k in keys})
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
-
-
-def _sequential_sum(start: Column, value: Column, times: Column) -> Column:
-    """start + value + value + ... (``times`` additions), in that order; NULL-skipping."""
-    reps = F.array_repeat(value, times.cast("int"))
-    total = F.aggregate(
-        reps, F.coalesce(start, F.lit(0.0)),
-        lambda acc, x: F.when(x.isNull(), acc).otherwise(acc + x),
-    )
-    nothing = start.isNull() & (value.isNull() | (times <= 0))
-    return F.when(nothing, F.lit(None).cast("double")).otherwise(total)
-
-
 def rolling_sum_rows(
     df: DataFrame, value: str = "precipitation_sum", out: str = "new_cumulative_precipitation",
-    rows: int = 7, city: str = "city", date: str = "date",
-    slice_rows: int = DEFAULT_SLICE_ROWS,
+    rows: int = 7, city: str = "city", date: str = "date", partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over each row and the ``rows - 1`` rows before it."""
     if rows < 1:
         raise ValueError("rows must be positive")
+    spark = df.sparkSession
     head = rows - 1
     cols = df.columns
-    order = order_columns(df, date, value)
+    order = [city] + order_columns(df, date, value)
     order_by = [F.col(c).asc_nulls_first() for c in order]
-    keys = [city, date]
-
-    # 1. Per city-day statistics.
-    stats = df.groupBy(city, date).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(value).alias("_nv"),
-        F.min(value).alias("_vmin"),
-        F.max(value).alias("_vmax"),
-    ).select(
-        city, date, "_n",
-        ((F.col("_nv") == 0) | ((F.col("_nv") == F.col("_n")) & (F.col("_vmin") == F.col("_vmax"))))
-        .alias("_uniform"),
-        F.col("_vmin").alias("_dayvalue"),
-        F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(slice_rows))).cast("long").alias("_slices"),
-    )
-
-    rows_ = join_null_safe(df, stats, keys, "inner")
-
-    uniform = rows_.where(F.col("_uniform"))
-    mixed = rows_.where(~F.col("_uniform"))
-
-    # 2a. Uniform days: rank each slice, then rank the slice heads across the day.
-    sliced = uniform.withColumn(
-        "_slice", F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.col("_slices")))
-    sliced = sliced.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(city, date, "_slice").orderBy(*order_by)))
-    heads = (
-        sliced.where(F.col("_rn") <= head)
-        .withColumn("_k", F.row_number().over(
-            Window.partitionBy(city, date).orderBy(*order_by, "_slice", "_rn")))
-        .where(F.col("_k") <= head)
-        .select(city, date, "_slice", "_rn", "_k")
-    )
-    uniform_pos = join_null_safe(sliced, heads, keys + ["_slice", "_rn"], "left").select(
-        *cols, "_n", "_dayvalue",
-        F.coalesce(F.col("_k"), F.lit(rows)).cast("long").alias("_k"),
-    )
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    # 2b. Non-uniform days: ordinary windows within the day.
-    in_day = Window.partitionBy(city, date).orderBy(*order_by)
-    mixed_pos = mixed.withColumns({
-        "_k": F.row_number().over(in_day).cast("long"),
-        "_in": F.sum(value).over(in_day.rowsBetween(-head, 0)),
+    # 1-2. Balanced parts in global order; each row numbered inside its part.
+    part = F.spark_partition_id()
+    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).withColumns({
+        "_part": part,
+        "_pos": F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33),
     })
 
-    # 3. Tail sequence: the last `head` values of every day, in order, plus a marker per day.
-    uniform_tail = stats.where(F.col("_uniform")).select(
-        city, date,
-        F.explode(F.sequence(F.lit(1), F.least(F.col("_n"), F.lit(head)).cast("int"))).alias("_j"),
-        F.col("_dayvalue").alias("_v"),
-    ) if head > 0 else None
-    mixed_tail = mixed_pos.where(F.col("_k") > F.col("_n") - head).select(
-        city, date,
-        (F.col("_k") - F.col("_n") + F.least(F.col("_n"), F.lit(head))).cast("int").alias("_j"),
-        F.col(value).alias("_v"),
-    )
-    markers = stats.select(city, date, F.lit(0).alias("_j"), F.lit(None).cast("double").alias("_v"))
-    tail = markers.unionByName(mixed_tail)
-    if uniform_tail is not None:
-        tail = tail.unionByName(uniform_tail)
-    seq_order = Window.partitionBy(city).orderBy(F.col(date).asc_nulls_first(), "_j")
-    tail = tail.withColumn(
-        "_idx", F.sum(F.when(F.col("_j") > 0, 1).otherwise(0)).over(
-            seq_order.rowsBetween(Window.unboundedPreceding, 0)))
-    by_idx = Window.partitionBy(city).orderBy("_idx")
-    before = tail.withColumns({
-        f"_t{m}": F.sum("_v").over(by_idx.rangeBetween(-(m - 1), 0)) for m in range(1, rows)
-    }).where(F.col("_j") == 0).select(city, date, *[f"_t{m}" for m in range(1, rows)])
-
-    def tail_sum(k: Column) -> Column:
-        # T(rows - k) for 1 <= k < rows; NULL (empty) otherwise.
-        expr = F.lit(None).cast("double")
-        for m in range(1, rows):
-            expr = F.when(k == rows - m, F.col(f"_t{m}")).otherwise(expr)
-        return expr
-
-    def attach(part: DataFrame, extra: list[str]) -> DataFrame:
-        return join_null_safe(part.select(*cols, *extra), before, keys, "left")
-
-    u = attach(uniform_pos, ["_k", "_dayvalue"])
-    u = u.withColumn(out, _sequential_sum(
-        tail_sum(F.col("_k")), F.col("_dayvalue"), F.least(F.col("_k"), F.lit(rows))))
-    m_ = attach(mixed_pos, ["_k", "_in"])
-    t = tail_sum(F.col("_k"))
-    m_ = m_.withColumn(out, F.when(t.isNull() & F.col("_in").isNull(), F.lit(None).cast("double"))
-                       .otherwise(F.coalesce(t, F.lit(0.0)) + F.coalesce(F.col("_in"), F.lit(0.0))))
-    return u.select(*cols, out).unionByName(m_.select(*cols, out))
+    # 3. The last `head` rows of every part, numbered in global order (at most head x n rows).
+    sizes = ranged.groupBy("_part").agg(F.max("_pos").alias("_last"))
+    last_rows = ranged.join(F.broadcast(sizes), "_part").where(
+        F.col("_pos") > F.col("_last") - head).drop("_last")
+    ends = last_rows.withColumn("_g", F.row_number().over(Window.orderBy("_part", "_pos")))
+    # Per part: how many of those rows lie before it.
+    starts = sizes.withColumn("_taken", F.least(F.col("_last") + 1, F.lit(head))).select(
+        "_part",
+        F.coalesce(F.sum("_taken").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"))
+    # A row with global index g is in the halo of the part whose count-before is g .. g + head - 1.
+    halo = (ends.withColumn("_d", F.explode(F.sequence(F.lit(0), F.lit(head - 1))))
+            .withColumn("_before", F.col("_g") + F.col("_d"))
+            .drop("_part")
+            .join(F.broadcast(starts), "_before")
+            .withColumn("_pos", (F.col("_g") - F.col("_before") - 1).cast("long"))
+            .select(*cols, "_part", "_pos"))
+
+    # 4. One window per (part, city) over the part's rows and its halo.
+    w = Window.partitionBy("_part", city).orderBy("_pos").rowsBetween(-head, 0)
+    both = ranged.select(*cols, "_part", "_pos").unionByName(halo) if head > 0 else ranged
+    return both.withColumn(out, F.sum(value).over(w)).where(F.col("_pos") >= 0).select(*cols, out)
 
 
 def rolling_sum_days(

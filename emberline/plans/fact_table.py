@@ -27,26 +27,27 @@ def tagged(detections: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 # Largest number of rows one city may have for its rolling sum to run as one
-# sorted window in one task; larger cities use the sliced plan.
+# sorted window in one task; larger cities use the range-partitioned plan.
 SINGLE_TASK_ROWS = 2_000_000
 
 
-def processed(combined: DataFrame, daylight_divisor: float = 24.0, slice_rows: int | None = None,
+def processed(combined: DataFrame, daylight_divisor: float = 24.0, partitions: int | None = None,
               city_rows_bound: int | None = None) -> DataFrame:
     """Combined rows with the eleven derived features, in ``PROCESSED_COLUMNS`` order.
 
     ``city_rows_bound`` is an upper bound on the rows of any one city.  When it
     is known and at most ``SINGLE_TASK_ROWS``, the rolling sum is one window per
-    city.  Otherwise the sliced plan of ``operators.rolling`` is used, which
-    never puts more than ``slice_rows`` rows of a city-day in one task; it reads
-    the combined rows several times, so they are first written once to the
-    shared work folder and the joins behind them run once.
+    city.  Otherwise the range-partitioned plan of ``operators.rolling`` is used,
+    which splits a hot city over ``partitions`` balanced parts; it reads the
+    combined rows more than once (key sampling, then the shuffle), so they are
+    first written once to the shared work folder and the joins behind them run
+    once.
     """
     if city_rows_bound is not None and city_rows_bound <= SINGLE_TASK_ROWS:
         with_rolling = rolling.rolling_sum_rows_simple(
             combined, value="precipitation_sum", out="new_cumulative_precipitation", rows=7)
     else:
-        kwargs = {} if slice_rows is None else {"slice_rows": slice_rows}
+        kwargs = {} if partitions is None else {"partitions": partitions}
         combined = tables.materialize(combined, "combined")
         with_rolling = rolling.rolling_sum_rows(
             combined, value="precipitation_sum", out="new_cumulative_precipitation", rows=7, **kwargs)
@@ -71,10 +72,25 @@ def city_rows_bound(detections: DataFrame, weather: DataFrame) -> int:
     from Parquet footers; the weather statistics are one small aggregation
     (raw row counts, which bound the de-duplicated ones).
     """
-    w = weather.groupBy("city", P.utc_day("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    stats = w.agg(F.max("n").alias("per_day"), F.sum("n").alias("total")).first()
-    per_day = max(1, stats["per_day"] or 0)
-    return detections.count() * per_day + (stats["total"] or 0)
+    per_day, total = _weather_day_stats(weather)
+    return detections.count() * per_day + total
+
+
+_DAY_STATS: dict = {}
+
+
+def _weather_day_stats(weather: DataFrame) -> tuple[int, int]:
+    """(most rows of one city-day, total rows) of a weather table, remembered per input files.
+
+    The bound only selects between two exact plans, so a remembered value can
+    at worst pick the slower plan, never change a result.
+    """
+    key = tuple(sorted(weather.inputFiles()))
+    if key not in _DAY_STATS:
+        w = weather.groupBy("city", P.utc_day("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+        stats = w.agg(F.max("n").alias("per_day"), F.sum("n").alias("total")).first()
+        _DAY_STATS[key] = (max(1, stats["per_day"] or 0), stats["total"] or 0)
+    return _DAY_STATS[key]
 
 
 def processed_from(spark: SparkSession, root: str) -> DataFrame:

@@ -115,15 +115,15 @@ def random_combined(spark, seed: int, cities=("A", "B"), days=12, max_rows=9):
 def test_rolling_sum_matches_one_window_per_city(spark):
     for seed in range(4):
         df = random_combined(spark, seed)
-        for slice_rows in (1, 3, 1000):
-            fast = rolling.rolling_sum_rows(df, slice_rows=slice_rows)
+        for partitions in (1, 7, 60):
+            fast = rolling.rolling_sum_rows(df, partitions=partitions)
             slow = rolling.rolling_sum_rows_simple(df)
             a = fast.groupBy(*df.columns).agg(F.sort_array(F.collect_list(
                 F.round("new_cumulative_precipitation", 9))).alias("v"))
             b = slow.groupBy(*df.columns).agg(F.sort_array(F.collect_list(
                 F.round("new_cumulative_precipitation", 9))).alias("v"))
             assert fast.count() == df.count()
-            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (seed, slice_rows)
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, (seed, partitions)
 
 
 def test_rolling_rows_and_days_frames(spark):
@@ -146,12 +146,12 @@ def test_episode_gaps_and_ids(spark):
     assert got == [(1, 1, 0), (2, 1, 0), (5, 3, 1), (6, 1, 1)]
 
 
-def test_sliced_and_single_window_fact_tables_agree(spark, odd_tables):
+def test_range_partitioned_and_single_window_fact_tables_agree(spark, odd_tables):
     combined = FTB.combined_from(spark, odd_tables)
-    sliced = FTB.processed(combined, slice_rows=50)
+    ranged = FTB.processed(combined, partitions=50)
     single = FTB.processed(combined, city_rows_bound=0)
     cols = [F.round(c, 6).alias(c) if c.startswith("new_") else F.col(c) for c in S.PROCESSED_COLUMNS]
-    a, b = sliced.select(*cols), single.select(*cols)
+    a, b = ranged.select(*cols), single.select(*cols)
     assert a.count() == b.count() == combined.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
