@@ -69,6 +69,7 @@ def test_dryness_band_null_is_low(spark):
 
 
 def test_detection_day_forms(spark):
+    # Made-up acq_date texts, several deliberately malformed.
     values = ["2021-07-14", " 2021/07/14 ", "2021-07-14 00:00:00", "2021-02-30", "21-7-14", None, "2021-07-14T03"]
     df = spark.createDataFrame([(v,) for v in values], "acq_date string")
     loose = [r[0] for r in df.select(P.detection_day("acq_date")).collect()]
@@ -79,6 +80,7 @@ def test_detection_day_forms(spark):
 
 
 def test_acquisition_time(spark):
+    # Made-up acq_time texts, several deliberately malformed.
     values = ["0930", "930", "5", " 2359 ", "2400", "0060", "12a4", "", None, "12345"]
     df = spark.createDataFrame([(v,) for v in values], "acq_time string")
     got = [r[0] for r in df.select(P.acquisition_time("acq_time")).collect()]
@@ -103,6 +105,7 @@ def detection(lat=50.0, lon=-120.0, acq_date="2021-07-14", acq_time="0930", sate
 
 
 def test_validation_outcomes(spark):
+    # Made-up landed rows, some deliberately corrupted to hit each outcome.
     later = dt.datetime(2021, 7, 16, 12, tzinfo=dt.timezone.utc)
     rows = [
         detection(),                                  # kept

@@ -22,6 +22,7 @@ START = int(dt.datetime(2021, 1, 1, 8, tzinfo=dt.timezone.utc).timestamp())
 
 
 def payload(city, fetched_day, n, ok=True, value=1.0):
+    """A made-up archive payload; a failed fetch has NULL arrays, and one element is NaN."""
     arrays = [[value + i for i in range(n)] if ok else None for _ in S.WEATHER_MEASURES]
     if ok and n > 1:
         arrays[S.WEATHER_MEASURES.index("sunshine_duration")][1] = math.nan
@@ -66,6 +67,7 @@ def test_append_new_sites_to_a_table(spark, scratch_dir):
 
 
 def landed(lat, day, hhmm, landed_day, satellite="Aqua", frp=1.0):
+    """A made-up landed detection row."""
     return (lat, -120.0, 330.0, 1.0, 1.0, f"2021-07-{day:02d}", hhmm, satellite, "MODIS", 60, "6.03", 290.0, frp,
             "D", 0, dt.datetime(2021, 7, landed_day, 12, tzinfo=dt.timezone.utc))
 

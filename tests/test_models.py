@@ -20,7 +20,7 @@ from emberline.sources import schemas as S
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """A processed-like table: fire is likely on hot, dry days (planted signal)."""
+    """A made-up processed-like table: fire is likely on hot days (planted signal)."""
     rnd = random.Random(1)
     rows = []
     for i in range(3000):
