@@ -100,12 +100,14 @@ def train_occurrence_forest(spark, root, path: str | None = None) -> MD.TrainRes
 
 
 def random_forest_occurrence(spark, root):
-    return train_occurrence_forest(spark, root).metrics_frame(spark)
+    """Train and save the occurrence forest, write its held-out predictions, report accuracy."""
+    result = train_occurrence_forest(spark, root)
+    write_test_predictions(result, model_path(spark, root, "occurrence_forest_test_predictions"))
+    return result.metrics_frame(spark)
 
 
-def write_forest_predictions(spark, root, out: str) -> None:
-    """Held-out predictions of the occurrence forest with their fire probability."""
-    result = train_occurrence_forest(spark, root)
+def write_test_predictions(result: MD.TrainResult, out: str) -> None:
+    """Held-out predictions of a classifier with their fire probability, as a Parquet table."""
     result.test_predictions.select(
         "city", "date", "label", M.probability_of_one().alias("probability"), "prediction"
     ).write.mode("overwrite").parquet(out)

@@ -118,3 +118,14 @@ def test_ridge_recovers_planted_linear_target(spark, planted):
     m = dict(MD.ridge_brightness(planted).metrics)
     assert m["test_r2"] > 0.95
     assert m["train_rmse"] >= m["train_mae"]
+
+
+def test_test_predictions_table(spark, planted, scratch_dir):
+    from emberline.plans import modeling
+    result = MD.random_forest_occurrence(planted, num_trees=5, max_depth=3)
+    out = os.path.join(scratch_dir, "predictions")
+    modeling.write_test_predictions(result, out)
+    back = spark.read.parquet(out)
+    assert back.columns == ["city", "date", "label", "probability", "prediction"]
+    assert back.count() == dict(result.metrics)["n_test"]
+    assert back.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
