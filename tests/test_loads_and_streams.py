@@ -123,7 +123,9 @@ def test_refresh_equals_rebuild(spark, odd_tables, scratch_dir):
     after = landed_all.where(F.col("landed_at") >= cut).select(*S.DETECTION_COLUMNS)
     stored = os.path.join(scratch_dir, "processed")
     RF.write_city_partitioned(FTB.processed(joins.combine_fire_weather(FTB.tagged(before, sites), weather)), stored)
-    assert RF.refresh_processed(spark, stored, after, sites, weather)
+    assert RF.refresh_processed(spark, stored, after, sites, weather, batch_id="batch-1")
+    # A rerun of the same batch (as after a stop) must not merge the new rows twice.
+    RF.refresh_processed(spark, stored, after, sites, weather, batch_id="batch-1")
     got = spark.read.schema(S.processed_schema()).parquet(stored).select(*S.PROCESSED_COLUMNS)
     full = FTB.processed_from(spark, odd_tables)
     cols = ["date", "city", "in_modis", "latitude", "longitude", "new_fire_intensity"]
