@@ -64,3 +64,16 @@ def test_validated_and_quarantine_tables(spark, small_tables, scratch_dir):
     report = dict(jobs.detection_quality_report(spark, small_tables).collect())
     assert spark.read.parquet(out).count() == report["kept"]
     assert spark.read.parquet(q).count() == landed - report["kept"] - report.get("repeated", 0)
+
+
+def test_daily_run_matches_individual_jobs(spark, small_tables, scratch_dir):
+    from emberline.plans import daily
+    out = os.path.join(scratch_dir, "daily")
+    written = daily.run_daily(spark, small_tables, out)
+    assert "processed" in written and "episode_hull_area" in written
+    for name in ("intensity_by_city_year", "fire_days_by_city_year", "yearly_peak_rows", "null_counts"):
+        back = spark.read.parquet(os.path.join(out, name))
+        direct = getattr(jobs, name)(spark, small_tables)
+        cols = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in direct.dtypes]
+        a, b = back.select(*cols), direct.select(*cols)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
