@@ -54,11 +54,8 @@ def episode_points(rows: DataFrame) -> DataFrame:
 
 def episode_hull_area(rows: DataFrame) -> DataFrame:
     """Convex hull area of each episode's points in square degrees (0 when degenerate)."""
-    keys = rows.select("city", "group_id").distinct()
-    areas = hull.hull_area(rows.select("city", "group_id", "latitude", "longitude"),
-                           ["city", "group_id"], x="longitude", y="latitude", out="hull_area")
-    return keys.join(areas, ["city", "group_id"], "left").select(
-        "city", "group_id", F.coalesce(F.col("hull_area"), F.lit(0.0)).alias("hull_area"))
+    return hull.hull_area(rows.select("city", "group_id", "latitude", "longitude"),
+                          ["city", "group_id"], x="longitude", y="latitude", out="hull_area")
 
 
 def episode_spans(rows: DataFrame) -> DataFrame:

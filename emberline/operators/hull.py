@@ -70,20 +70,24 @@ def polygon_area(x: np.ndarray, y: np.ndarray) -> float:
 
 def _partial_hulls(keys: list[str], xcol: str, ycol: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Per task: keep only the hull vertices seen so far for each group.
+        # Per task: keep only the hull vertices seen so far for each group.  A group
+        # without any valid point keeps an empty hull, emitted as one NaN marker row.
         kept: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
         for pdf in batches:
-            pdf = pdf.dropna(subset=[xcol, ycol])
             if pdf.empty:
                 continue
-            for key, g in pdf.groupby(keys, sort=False, dropna=False):
+            valid = pdf[xcol].notna() & pdf[ycol].notna()
+            for key, g in pdf.assign(_valid=valid).groupby(keys, sort=False, dropna=False):
                 key = key if isinstance(key, tuple) else (key,)
+                g = g[g["_valid"]]
                 x, y = g[xcol].to_numpy(float), g[ycol].to_numpy(float)
                 if key in kept:
                     px, py = kept[key]
                     x, y = np.concatenate([px, x]), np.concatenate([py, y])
-                kept[key] = hull_vertices(x, y)
+                kept[key] = hull_vertices(x, y) if len(x) else (x, y)
         for key, (x, y) in kept.items():
+            if not len(x):
+                x, y = np.array([np.nan]), np.array([np.nan])
             out = pd.DataFrame({xcol: x, ycol: y})
             for k, v in zip(keys, key):
                 out[k] = v
@@ -95,8 +99,9 @@ def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str =
               out: str = "hull_area") -> DataFrame:
     """Convex hull area per group of points; NULL coordinates are ignored.
 
-    Groups with fewer than three distinct points, or only collinear points,
-    get 0.  The result does not depend on how the points are partitioned.
+    Every group appears once.  Groups with fewer than three distinct points,
+    only collinear points or no valid point get 0.  The result does not depend
+    on how the points are partitioned.
     """
     schema = points.schema
     key_fields = [schema[k] for k in keys]
@@ -106,7 +111,8 @@ def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str =
         .mapInPandas(_partial_hulls(keys, x, y), vertex_schema)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        hx, hy = hull_vertices(pdf[x].to_numpy(float), pdf[y].to_numpy(float))
+        points = pdf.dropna(subset=[x, y])
+        hx, hy = hull_vertices(points[x].to_numpy(float), points[y].to_numpy(float))
         row = {k: [pdf[k].iloc[0]] for k in keys}
         row[out] = [polygon_area(hx, hy)]
         return pd.DataFrame(row)

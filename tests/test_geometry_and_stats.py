@@ -50,10 +50,11 @@ def test_hull_area_does_not_depend_on_partitioning(spark):
         for _ in range(rnd.choice([1, 2, 3, 200])):
             rows.append(("A", g, round(rnd.uniform(49, 50), 4), round(rnd.uniform(-121, -120), 4)))
     rows += [("A", 9, 50.0, -120.0), ("A", 9, 50.0, -120.0), ("A", 9, 50.0, -120.0)]  # one repeated point
+    rows += [("A", 10, None, -120.0), ("A", 10, 50.0, None)]  # a group without any valid point
     df = spark.createDataFrame(rows, "city string, group_id bigint, latitude double, longitude double")
     expected = {}
     for g in {r[1] for r in rows}:
-        pts = [(r[3], r[2]) for r in rows if r[1] == g]
+        pts = [(r[3], r[2]) for r in rows if r[1] == g and r[2] is not None and r[3] is not None]
         expected[g] = brute_hull_area(pts) if len(pts) < 40 else hull.polygon_area(
             *hull.hull_vertices(np.array([p[0] for p in pts]), np.array([p[1] for p in pts])))
     for parts in (1, 3, 17):
