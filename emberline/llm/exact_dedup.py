@@ -73,7 +73,8 @@ def _as_words(digests) -> np.ndarray:
 def merge_shard(history: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
     """Groups of one shard after the incoming digests are looked up among the held ones."""
     # A side without rows may come without columns.
-    history, incoming = (side.reindex(columns=["digest", "keep_id", "group_size"]) for side in (history, incoming))
+    none = pd.DataFrame({"digest": [], "keep_id": np.empty(0, np.int64), "group_size": np.empty(0, np.int64)})
+    history, incoming = (side if "digest" in side else none for side in (history, incoming))
     held = _as_words(history["digest"])
     index = MinimalPerfectHash(held)
     order = index.slots(held)
