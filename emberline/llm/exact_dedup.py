@@ -70,11 +70,9 @@ def _as_words(digests) -> np.ndarray:
     return np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, DIGEST_BYTES // 8)
 
 
-def merge_shard(history: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
+def merge_shard(groups: pd.DataFrame) -> pd.DataFrame:
     """Groups of one shard after the incoming digests are looked up among the held ones."""
-    # A side without rows may come without columns.
-    none = pd.DataFrame({"digest": [], "keep_id": np.empty(0, np.int64), "group_size": np.empty(0, np.int64)})
-    history, incoming = (side if "digest" in side else none for side in (history, incoming))
+    history, incoming = groups[groups["held"]], groups[~groups["held"]]
     held = _as_words(history["digest"])
     index = MinimalPerfectHash(held)
     order = index.slots(held)
@@ -92,7 +90,7 @@ def merge_shard(history: pd.DataFrame, incoming: pd.DataFrame) -> pd.DataFrame:
     copies[at] += incoming["group_size"].to_numpy()[member]
     found = pd.DataFrame({"digest": [d.tobytes() for d in slot_digest], "keep_id": winner, "group_size": copies})
     new = incoming.loc[~member, ["digest", "keep_id", "group_size"]]
-    return new if found.empty else pd.concat([found, new], ignore_index=True)
+    return pd.concat([part for part in (found, new) if len(part)])
 
 
 def deduplicate(history: DataFrame, incoming: DataFrame, digests_per_shard: int = 2048) -> DataFrame:
@@ -115,12 +113,8 @@ def deduplicate(history: DataFrame, incoming: DataFrame, digests_per_shard: int
     rows = materialize(digests(history, True).unionByName(digests(incoming, False)), "digests")
     shards = max(1, rows.count() // digests_per_shard)
 
-    def groups(held: bool) -> DataFrame:
-        return (rows.where(F.col("held") == held).groupBy("digest")
-                .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards))))
-
-    merged = groups(True).groupBy("shard").cogroup(groups(False).groupBy("shard")).applyInPandas(
+    groups = rows.groupBy("digest", "held").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    merged = groups.groupBy(F.pmod(F.xxhash64("digest"), F.lit(shards))).applyInPandas(
         merge_shard, "digest binary, keep_id long, group_size long")
     return rows.join(merged, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

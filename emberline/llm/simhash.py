@@ -145,7 +145,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int
     Returns one row per input row: doc_id, fingerprint (16 hex digits) and
     component_id, the smallest doc_id that can be reached over links.  NULL and empty
     texts have the fingerprint 0 and are linked like any other.  A text of fewer words
-    than a shingle is one shingle.
+    than a shingle is one shingle.  A row without a doc_id links nothing; it gets the class of
+    the rows with its fingerprint, or NULL.
     """
     prints = materialize(fingerprints(documents, shingle_words), "fingerprints")
     nodes = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("rep")), "distinct-fingerprints")
@@ -154,7 +155,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, distance: int
     masks = [sum(((1 << int(cuts[k + 1] - cuts[k])) - 1) << int(cuts[k]) for k in pair)
              for pair in combinations(range(distance + 2), 2)]
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    shards = nodes.select("fp", "rep", F.explode(F.array(*[
+    shards = nodes.where(F.col("rep").isNotNull()).select("fp", "rep", F.explode(F.array(*[
         F.struct(F.lit(k).alias("blocks"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits"))
         for k, m in enumerate(signed)])).alias("s")).select(F.xxhash64("s.blocks", "s.bits").alias("shard"), "fp", "rep")
 
