@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -219,11 +220,12 @@ def remove_repeats(documents: DataFrame, length: int = 100, crowd: int = 20_000)
             repeat = _repeats_earlier(key, whole, doc, first)
             # Settled spans travel under their document's id, anything else under its anchor.
             d, a, b = _joined(doc[repeat], first[repeat], last[repeat] + length)
-            key, whole = np.r_[key[~repeat], d * 0x5851F42D4C957F2D], np.r_[whole[~repeat], np.zeros(len(d), np.int64)]
-            yield pa.record_batch(list(map(pa.array, (
-                key, whole, np.r_[doc[~repeat], d], np.r_[first[~repeat], a], np.r_[last[~repeat], b],
-                np.r_[np.zeros((~repeat).sum(), bool), np.ones(len(d), bool)]))),
-                names=["key", "whole", "doc_id", "first", "last", "settled"])
+            rows = (np.r_[key[~repeat], d * 0x5851F42D4C957F2D], np.r_[whole[~repeat], np.zeros(len(d), np.int64)],
+                    np.r_[doc[~repeat], d], np.r_[first[~repeat], a], np.r_[last[~repeat], b],
+                    np.r_[np.zeros((~repeat).sum(), bool), np.ones(len(d), bool)])
+            order = np.lexsort((rows[3], rows[2]))  # neighbours that look alike take less room in the shuffle
+            yield pa.record_batch([pa.array(c[order]) for c in rows],
+                                  names=["key", "whole", "doc_id", "first", "last", "settled"])
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_whole_keys(batches, 100_000):
@@ -248,14 +250,27 @@ def remove_repeats(documents: DataFrame, length: int = 100, crowd: int = 20_000)
         return spans.groupBy(F.col("doc_id").alias("_id")).agg(
             F.collect_list(F.struct("key", "start", "end", "kind")).alias("spans"))
 
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor(level=3).compress
+        for part, bodies in byte_rows(batches):
+            yield pa.record_batch([part.column(0).fill_null(-1), pa.array(map(press, bodies), pa.binary())],
+                                  names=["doc_id", "text"])
+
     def with_text(spans: DataFrame) -> DataFrame:
-        """Every document with its list of spans; documents without any keep a NULL."""
-        joined = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1).cast("long"))).join(
-            per_document(spans), F.col("doc_id") == F.col("_id"), "left")
-        return joined.select("doc_id", "text", "spans")
+        """Every document with its list of spans; documents without any keep a NULL.
 
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        Texts cross the shuffle compressed: they are most of what this operator moves.
+        """
+        return texts.mapInArrow(packed, "doc_id long, text binary").join(
+            per_document(spans), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+        expand = zstandard.ZstdDecompressor().decompress
         for part, bodies in byte_rows(batches):
+            yield part, list(map(expand, bodies))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, bodies in unpacked(batches):
             rows = [(s["key"], d, s["start"], s["kind"], text[s["start"]:s["end"]])
                     for d, text, spans in zip(part.column(0).to_pylist(), bodies, part.column(2).to_pylist())
                     for s in spans or ()]
@@ -272,14 +287,14 @@ def remove_repeats(documents: DataFrame, length: int = 100, crowd: int = 20_000)
             yield _spans(*repeated_spans(table.column(3).to_pylist(), table.column(1).to_numpy(),
                                          table.column(2).to_numpy(), length))
 
-    compared = (pieces.where(F.col("kind") == COMPARE).select("key", "doc_id", "start", "text")
-                .repartition("key").sortWithinPartitions("key").mapInArrow(compare, SPAN_SCHEMA))
+    compared = materialize(pieces.where(F.col("kind") == COMPARE).select("key", "doc_id", "start", "text")
+                           .repartition("key").sortWithinPartitions("key").mapInArrow(compare, SPAN_SCHEMA), "repeats")
     spans = found.where(F.col("kind") == COVERED).unionByName(compared)
     if not found.where(F.col("kind") == CROWDED).isEmpty():
         spans = spans.unionByName(_crowded_spans(pieces.where(F.col("kind") == CROWDED), length))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, bodies in byte_rows(batches):
+        for part, bodies in unpacked(batches):
             rows = []
             for text, spans in zip(bodies, part.column(2).to_pylist()):
                 start, end = merged(*(np.array([s[k] for s in spans or ()], np.int64) for k in ("start", "end")))
@@ -317,13 +332,13 @@ def _joined(doc, start, end) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
     """The repeated windows of runs too many to gather, by aggregates over 128-bit window hashes."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc, start, text in zip(*(batch.column(k).to_pylist() for k in range(3))):
-                view = memoryview(text)
-                digests = [xxhash.xxh3_128_digest(view[k:k + length]) for k in range(len(text) - length + 1)]
-                yield pa.record_batch([pa.array(digests, pa.binary()), pa.array([doc] * len(digests), pa.int64()),
-                                       pa.array(range(start, start + len(digests)), pa.int64())],
-                                      names=["window", "doc_id", "start"])
+        for part, texts in byte_rows(batches, 2):
+            found = [(xxhash.xxh3_128_digest(text[k:k + length]), doc, start + k)
+                     for doc, start, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), texts)
+                     for k in range(len(text) - length + 1)]
+            window, doc, start = zip(*found) if found else [()] * 3
+            yield pa.record_batch([pa.array(window, pa.binary()), pa.array(doc, pa.int64()), pa.array(start, pa.int64())],
+                                  names=["window", "doc_id", "start"])
 
     every = materialize(pieces.select("doc_id", "start", "text").mapInArrow(
         windows, "window binary, doc_id long, start long"), "windows")
