@@ -14,12 +14,15 @@ from emberline.plans import refresh as RF
 from emberline.plans import weather as WX
 from emberline.sources import payloads as PL
 from emberline.sources import schemas as S
+from emberline.sources import tables
 from emberline.streaming import detections as SD
 from emberline.streaming import payloads as SP
 
 DAY = 86400
 START = int(dt.datetime(2021, 1, 1, 8, tzinfo=dt.timezone.utc).timestamp())
 
+from compare import same_rows
+
 
 def payload(city, fetched_day, n, ok=True, value=1.0):
     """A made-up archive payload; a failed fetch has NULL arrays, and one element is NaN."""
@@ -114,21 +117,29 @@ def test_stream_payload_load(spark, scratch_dir):
     assert dict(spark.read.parquet(table).groupBy("city").count().collect()) == {"A": 1, "B": 4}
 
 
-def test_refresh_equals_rebuild(spark, odd_tables, scratch_dir):
-    from emberline.sources import tables
-    landed_all = tables.read_detections(spark, odd_tables, with_landed_at=True)
-    cut = F.timestamp_seconds(F.lit(int(dt.datetime(2021, 7, 1, tzinfo=dt.timezone.utc).timestamp())))
+def test_refreshes_lose_nothing_in_any_order(spark, odd_tables, scratch_dir):
+    """Three batches from one file, one of them rerun late, equal a full rebuild."""
+    stored = os.path.join(scratch_dir, "processed")
     sites, weather = tables.read_sites(spark, odd_tables), tables.read_weather(spark, odd_tables)
-    before = landed_all.where(F.col("landed_at") < cut).select(*S.DETECTION_COLUMNS)
-    after = landed_all.where(F.col("landed_at") >= cut).select(*S.DETECTION_COLUMNS)
+    landed = tables.read_detections(spark, odd_tables, with_landed_at=True)
+    cuts = ["2014-01-01", "2020-01-01"]
+    parts = [landed.where(c).select(*S.DETECTION_COLUMNS) for c in (
+        f"landed_at < '{cuts[0]}'", f"landed_at >= '{cuts[0]}' and landed_at < '{cuts[1]}'", f"landed_at >= '{cuts[1]}'")]
+    first = FTB.processed(joins.combine_fire_weather(FTB.tagged(parts[0], sites), weather))
+    RF.write_version(tables.materialize(first), stored, "0")
+    assert RF.refresh_processed(spark, stored, parts[1], sites, weather, "1")
+    assert RF.refresh_processed(spark, stored, parts[2], sites, weather, "2")
+    assert RF.refresh_processed(spark, stored, parts[1], sites, weather, "1") == []
+    whole = FTB.processed(joins.combine_fire_weather(
+        FTB.tagged(landed.select(*S.DETECTION_COLUMNS), sites), weather))
+    assert same_rows([tuple(r) for r in RF.read_versions(spark, stored).collect()], [tuple(r) for r in whole.collect()])
+
+
+def test_a_refresh_that_stopped_before_its_log_entry_changes_nothing(spark, odd_tables, scratch_dir):
     stored = os.path.join(scratch_dir, "processed")
-    RF.write_city_partitioned(FTB.processed(joins.combine_fire_weather(FTB.tagged(before, sites), weather)), stored)
-    assert RF.refresh_processed(spark, stored, after, sites, weather, batch_id="batch-1")
-    # A rerun of the same batch (as after a stop) must not merge the new rows twice.
-    RF.refresh_processed(spark, stored, after, sites, weather, batch_id="batch-1")
-    got = spark.read.schema(S.processed_schema()).parquet(stored).select(*S.PROCESSED_COLUMNS)
-    full = FTB.processed_from(spark, odd_tables)
-    cols = ["date", "city", "in_modis", "latitude", "longitude", "new_fire_intensity"]
-    rounded = [F.round("new_cumulative_precipitation", 6).alias("p")]
-    a, b = got.select(*cols, *rounded), full.select(*cols, *rounded)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    sites, weather = tables.read_sites(spark, odd_tables), tables.read_weather(spark, odd_tables)
+    detections = tables.read_detections(spark, odd_tables)
+    full = tables.materialize(FTB.processed(joins.combine_fire_weather(FTB.tagged(detections, sites), weather)))
+    RF.write_version(full, stored, "0")
+    full.limit(5).write.partitionBy("city").parquet(os.path.join(stored, "data", "batch=1"))  # what a stop leaves behind
+    assert RF.read_versions(spark, stored).count() == full.count()
