@@ -103,6 +103,11 @@ SVM_GRID = {"regParam": [0.01, 0.1, 0.5], "maxIter": [10, 20, 50]}
 
 
 def _tuned(estimator, grid_values: dict, train: DataFrame, folds: int, parallelism: int):
+    """The best grid point by cross-validation.
+
+    Above ``parallelism`` 1 the validator's threads share one set of local properties and can
+    clear each other's execution id, so the jobs here fit one grid point at a time.
+    """
     grid = ParamGridBuilder()
     for name, values in grid_values.items():
         grid = grid.addGrid(estimator.getParam(name), values)
@@ -147,7 +152,7 @@ def _tuned_classifier(processed: DataFrame, estimator, grid: dict, cols, seed: i
 
 
 def logistic_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int = 123, folds: int = 3,
-                              grid: dict | None = None, parallelism: int = 4) -> TrainResult:
+                              grid: dict | None = None, parallelism: int = 1) -> TrainResult:
     """Logistic regression tuned by keyed three-fold cross-validation on AUC, then refit.
 
     Before training, the NULL counts of the features and the class balance of
@@ -169,7 +174,7 @@ def logistic_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int
 
 
 def svm_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int = 123, folds: int = 3,
-                         grid: dict | None = None, parallelism: int = 4) -> TrainResult:
+                         grid: dict | None = None, parallelism: int = 1) -> TrainResult:
     """Linear SVM tuned by keyed three-fold cross-validation on AUC, then refit."""
     data = linear_input(processed, cols)
     est = LinearSVC(labelCol="label", featuresCol="features")
@@ -202,9 +207,12 @@ def mlp_input(processed: DataFrame, cols=FS.WEATHER28) -> DataFrame:
 
 def mlp_occurrence(processed: DataFrame, cols=FS.WEATHER28, seed: int = 42, hidden=(128, 64, 32),
                    max_iter: int = 100, block_size: int = 128,
-                   split: tuple[DataFrame, DataFrame] | None = None) -> TrainResult:
-    """Multilayer perceptron of in_modis; train-mean fill, uncentred scaling, stratified split."""
-    feats = list(cols) + ["date_timestamp"]
+                   split: tuple[DataFrame, DataFrame] | None = None, extra=("date_timestamp",)) -> TrainResult:
+    """Multilayer perceptron of in_modis; train-mean fill, uncentred scaling, stratified split.
+
+    ``extra`` are features beside ``cols``.
+    """
+    feats = [*cols, *extra]
     if split is None:
         data = PR.stratified_split(mlp_input(processed, cols), "in_modis", (0.8, 0.2), seed)
         data = checkpointed(data)

@@ -65,17 +65,6 @@ def date_timestamp(date: str = "date") -> Column:
     return P.utc_midnight_seconds(date).cast("double")
 
 
-def train_means(train: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
-
-
-def mean_filled(df: DataFrame, means: dict[str, float | None]) -> DataFrame:
-    return df.withColumns({
-        c: F.coalesce(F.col(c).cast("double"), F.lit(m if m is not None else 0.0)) for c, m in means.items()
-    })
-
-
 def impute_table(df_with_side: DataFrame, cols: list[str]) -> DataFrame:
     """Per feature: the train mean used as fill value and the NULL count over all rows."""
     train = F.col("side") == "train"

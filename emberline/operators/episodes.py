@@ -52,6 +52,11 @@ def episode_points(rows: DataFrame) -> DataFrame:
     )
 
 
+def episode_point_counts(rows: DataFrame) -> DataFrame:
+    """The distinct points of each episode with the number of rows at each; bounded rows for fires of any size."""
+    return rows.groupBy("city", "group_id", "latitude", "longitude").agg(F.count("*").alias("n_detections"))
+
+
 def episode_hull_area(rows: DataFrame) -> DataFrame:
     """Convex hull area of each episode's points in square degrees (0 when degenerate)."""
     return hull.hull_area(rows.select("city", "group_id", "latitude", "longitude"),

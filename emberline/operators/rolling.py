@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.sources import schemas as S
+from emberline.sources.tables import materialize
 
 
 def order_columns(df: DataFrame, date: str = "date", value: str = "precipitation_sum") -> list[str]:
@@ -66,10 +67,11 @@ def rolling_sum_rows(
 
     # 1-2. Balanced parts in global order; each row numbered inside its part.
     part = F.spark_partition_id()
-    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).withColumns({
+    # Written once: the steps below read the parts several times and must see the same bounds.
+    ranged = materialize(df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).withColumns({
         "_part": part,
         "_pos": F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33),
-    })
+    }), "ranged")
 
     # 3. The last `head` rows of every part, numbered in global order (at most head x n rows).
     sizes = ranged.groupBy("_part").agg(F.max("_pos").alias("_last"))

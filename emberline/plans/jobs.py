@@ -183,6 +183,10 @@ def yearly_climate(spark, root):
     return R.yearly_climate(processed(spark, root))
 
 
+def yearly_climate_by_day(spark, root):
+    return R.yearly_climate_by_day(tables.read_weather(spark, root))
+
+
 def fire_climate_trend(spark, root):
     return R.fire_climate_trend(processed(spark, root))
 
@@ -240,6 +244,10 @@ def episode_points(spark, root, max_gap: int = 1):
     return EP.episode_points(_episode_rows(spark, root, max_gap))
 
 
+def episode_point_counts(spark, root, max_gap: int = 1):
+    return EP.episode_point_counts(_episode_rows(spark, root, max_gap))
+
+
 def episode_hull_area(spark, root, max_gap: int = 1):
     return EP.episode_hull_area(_episode_rows(spark, root, max_gap))
 

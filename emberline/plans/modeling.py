@@ -127,12 +127,6 @@ def logistic_occurrence_tuned(spark, root):
     return result.metrics_frame(spark)
 
 
-def linear_input_profile(spark, root) -> tuple[DataFrame, DataFrame]:
-    """NULL counts and class balance of the linear models' input, reported before training."""
-    data = processed(spark, root).select(PR.label_column("in_modis").alias("label"), "in_modis", *FS.LINEAR15)
-    return stats.null_counts(data), stats.class_balance(data, "in_modis")
-
-
 def svm_occurrence_tuned(spark, root):
     return MD.svm_occurrence_tuned(processed(spark, root)).metrics_frame(spark)
 
@@ -166,8 +160,7 @@ def two_stage_frp(spark, root):
 def occurrence_model_comparison(spark, root, seed: int = 42):
     """The five occurrence classifiers on one shared keyed 80/20 split of zero-filled WEATHER28."""
     cols = list(FS.WEATHER28)
-    data = MD.occurrence_input(processed(spark, root), cols, extra=["in_modis"]).withColumn(
-        "date_timestamp", PR.date_timestamp("date"))
+    data = MD.occurrence_input(processed(spark, root), cols, extra=["in_modis"])
     sided = MD.checkpointed(PR.keyed_split(data, (0.8, 0.2), seed))
     train, test = sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
     from concurrent.futures import ThreadPoolExecutor
@@ -184,12 +177,12 @@ def occurrence_model_comparison(spark, root, seed: int = 42):
 
     def tuned(est, grid):
         def run():
-            _, _, pred, _, _ = MD._tuned_classifier(None, est, grid, cols, seed, 3, 4, split=(train, test))
+            _, _, pred, _, _ = MD._tuned_classifier(None, est, grid, cols, seed, 3, 1, split=(train, test))
             return M.accuracy_and_f1(pred)
         return run
 
     def mlp():
-        m = dict(MD.mlp_occurrence(None, cols, seed=seed, split=(train, test)).metrics)
+        m = dict(MD.mlp_occurrence(None, cols, seed=seed, split=(train, test), extra=()).metrics)
         return m["accuracy"], m["weighted_f1"]
 
     trainers = {
@@ -214,11 +207,8 @@ def _fit_eval(estimator, cols, train, test):
     return M.accuracy_and_f1(model.transform(test))
 
 
-def score_occurrence(spark, root, path: str | None = None):
-    """Apply the saved occurrence forest to every fact row (training it first if none is saved)."""
-    path = path or model_path(spark, root, "occurrence_forest")
-    if not _exists(spark, path):
-        train_occurrence_forest(spark, root, path)
+def score_occurrence(spark, root, path: str):
+    """Apply the occurrence forest saved at ``path`` to every fact row; without a model there it fails."""
     model = PipelineModel.load(path)
     rows = PR.zero_filled(processed(spark, root).select("city", "date", "in_modis", *FS.WEATHER28),
                           list(FS.WEATHER28))
@@ -226,16 +216,8 @@ def score_occurrence(spark, root, path: str | None = None):
         "city", "date", "in_modis", M.probability_of_one().alias("probability"), "prediction")
 
 
-def write_scored(spark, root, out: str) -> None:
-    score_occurrence(spark, root).write.mode("overwrite").parquet(out)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a saved pipeline is present at ``path`` (its metadata can be read)."""
-    try:
-        return spark.read.text(os.path.join(path, "metadata")).limit(1).count() == 1
-    except Exception:
-        return False
+def write_scored(spark, root, path: str, out: str) -> None:
+    score_occurrence(spark, root, path).write.mode("overwrite").parquet(out)
 
 
 # Rankings.

@@ -470,3 +470,12 @@ p AS (SELECT * FROM p0 WHERE n > 0 AND city NOT IN (SELECT city FROM weather)
 ) .replace("SELECT to_timestamp(start_s + i * step_s) AS date,",
            f"SELECT date, city, latitude, longitude, {_MEASURES} FROM weather\nUNION ALL\n"
            "SELECT to_timestamp(start_s + i * step_s) AS date,")
+
+YEARLY_CLIMATE_BY_DAY_SQL = """
+WITH w AS (SELECT DISTINCT * FROM weather),
+d AS (SELECT city, CAST(date AS DATE) AS day, avg(temperature_2m_mean) AS t, avg(precipitation_sum) AS p
+      FROM w WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(year(day) AS INTEGER) AS year, avg(t) AS avg_temperature, avg(p) AS avg_precipitation,
+       count(*) AS n_city_days
+FROM d GROUP BY 1
+"""

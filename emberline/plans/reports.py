@@ -187,6 +187,9 @@ def daily_detection_counts(processed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("daily_wildfire_count"))
 
 
+YEARLY_CLIMATE_INPUTS = ["temperature_2m_mean", "precipitation_sum"]
+
+
 def yearly_climate(processed: DataFrame) -> DataFrame:
     return _year(processed.where(F.col("date").isNotNull())).groupBy("year").agg(
         F.avg("temperature_2m_mean").alias("avg_temperature"),
@@ -194,6 +197,16 @@ def yearly_climate(processed: DataFrame) -> DataFrame:
     )
 
 
+def yearly_climate_by_day(weather: DataFrame) -> DataFrame:
+    """Yearly climate in which each city-day counts once, however many detections or copies it has."""
+    days = (weather.select("city", P.utc_day("date").alias("day"), *YEARLY_CLIMATE_INPUTS, *[
+                c for c in weather.columns if c not in {"city", "date", *YEARLY_CLIMATE_INPUTS}]).distinct()
+            .groupBy("city", "day").agg(*[F.avg(c).alias(c) for c in YEARLY_CLIMATE_INPUTS]))
+    return days.where(F.col("day").isNotNull()).groupBy(F.year("day").alias("year")).agg(
+        F.avg("temperature_2m_mean").alias("avg_temperature"), F.avg("precipitation_sum").alias("avg_precipitation"),
+        F.count("*").alias("n_city_days"))
+
+
 def fire_climate_trend(processed: DataFrame) -> DataFrame:
     """Fire days and climate per year in one aggregation (fire-free years give 0 days)."""
     dated = _year(processed.where(F.col("date").isNotNull()))

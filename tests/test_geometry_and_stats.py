@@ -126,3 +126,20 @@ def test_day_bitmap_counts_exactly(spark):
     df = spark.createDataFrame(rows, "city string, d date")
     got = {(r["city"], r["year"]): r["n_days"] for r in stats.distinct_days_by_year(df, ["city"], "d").collect()}
     assert got == {("A", 2020): 366, ("B", 2021): 2}
+
+
+def test_pairwise_counts_leave_out_nulls_and_keep_the_maximum(spark):
+    from emberline.plans import reports
+    rows = spark.createDataFrame([(1.0, 0.0, 5.0), (1.0, 10.0, 5.0), (0.0, None, 5.0), (0.0, 4.9, None)],
+                                 "new_fire_intensity double, a double, b double")
+    got = {tuple(r)[1:] for r in reports.pairwise_distributions(rows, ["a", "b"], bins=2).collect()}
+    assert got == {("a", "a", 1, 1, 1), ("a", "a", 2, 2, 1), ("a", "b", 1, 1, 1), ("a", "b", 2, 1, 1),
+                   ("b", "b", 1, 1, 2), ("b", "b", 1, 1, 1)}
+
+
+def test_episode_point_counts_add_up(spark):
+    from emberline.operators import episodes
+    rows = spark.createDataFrame([("x", 0, 1.0, 2.0), ("x", 0, 1.0, 2.0), ("x", 1, 1.0, 2.0), ("x", 0, 1.0, 3.0)],
+                                 "city string, group_id long, latitude double, longitude double")
+    assert {tuple(r) for r in episodes.episode_point_counts(rows).collect()} == {
+        ("x", 0, 1.0, 2.0, 2), ("x", 1, 1.0, 2.0, 1), ("x", 0, 1.0, 3.0, 1)}

@@ -33,6 +33,7 @@ CASES = {
     "fire_days_by_city_year": (jobs.fire_days_by_city_year, RS.FIRE_DAYS_BY_CITY_YEAR_SQL),
     "daily_detection_counts": (jobs.daily_detection_counts, RS.DAILY_DETECTION_COUNTS_SQL),
     "yearly_climate": (jobs.yearly_climate, RS.YEARLY_CLIMATE_SQL),
+    "yearly_climate_by_day": (jobs.yearly_climate_by_day, RS.YEARLY_CLIMATE_BY_DAY_SQL),
     "fire_climate_trend": (jobs.fire_climate_trend, RS.FIRE_CLIMATE_TREND_SQL),
     "mean_yearly_peak_intensity": (jobs.mean_yearly_peak_intensity, RS.MEAN_YEARLY_PEAK_INTENSITY_SQL),
     "yearly_peak_rows": (jobs.yearly_peak_rows, RS.YEARLY_PEAK_ROWS_SQL),
