@@ -88,26 +88,38 @@ def losses(counts: np.ndarray, prior_weight: float) -> np.ndarray:
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame, background: DataFrame,
-                             vocabulary_size: int = 2046, prior_weight: float = 50.0) -> DataFrame:
+                             vocabulary_size: int = 2046, prior_weight: float = 50.0,
+                             vocabulary_from: list[DataFrame] | None = None) -> DataFrame:
     """Score ``documents`` (doc_id, text) by models of ``target`` and ``background`` (text).
 
     Returns one row per document: doc_id, n_words, target_loss, background_loss (nats per word)
     and difference.  A NULL or text without words has no losses and the difference 0.  Other
     columns are ignored; an empty corpus gives a uniform model.
 
-    Both corpora are read whole.  What reaches the Spark driver and every task is bounded by
+    The vocabulary is drawn from both corpora, or from ``vocabulary_from``: where the background
+    holds the target, it is enough.  Both corpora are read whole.  What reaches the Spark driver and every task is bounded by
     ``vocabulary_size`` squared, whatever the size of the corpora.
     """
-    spark = documents.sparkSession
-    encoder = Encoder(vocabulary([target, background], vocabulary_size))
-    pair = (bigram_counts(target, encoder).withColumnRenamed("n", "t")
-            .join(bigram_counts(background, encoder).withColumnRenamed("n", "b"), "bigram", "full").na.fill(0)).toPandas()
-    counts = np.zeros((2, encoder.size ** 2))
-    counts[0, pair["bigram"]], counts[1, pair["bigram"]] = pair["t"], pair["b"]
-    target_words, background_words = counts.sum(axis=1)
+    encoder = Encoder(vocabulary(vocabulary_from or [target, background], vocabulary_size))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts as bytes, twelve per bigram: the driver holds no row objects."""
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.record_batch([pa.array([batch.column(k).to_numpy().astype(t).tobytes()], pa.binary())
+                                       for k, t in enumerate(("<i4", "<f4", "<f4"))], names=["bigram", "t", "b"])
+
+    pairs = (bigram_counts(target, encoder).withColumnRenamed("n", "t")
+             .join(bigram_counts(background, encoder).withColumnRenamed("n", "b"), "bigram", "full").na.fill(0)
+             .select("bigram", "t", "b").mapInArrow(packed, "bigram binary, t binary, b binary"))
+    counts = np.zeros((2, encoder.size ** 2), np.float32)
+    for r in pairs.toLocalIterator():
+        bigram = np.frombuffer(r.bigram, "<i4")
+        counts[0, bigram], counts[1, bigram] = np.frombuffer(r.t, "<f4"), np.frombuffer(r.b, "<f4")
+    target_words, background_words = counts.sum(axis=1, dtype=float)
     counts[1] *= (target_words or 1) / (background_words or 1)
     tables = [losses(c.reshape(encoder.size, -1), prior_weight).ravel() for c in counts]
-    shared = spark.sparkContext.broadcast((encoder, *tables))
+    shared = documents.sparkSession.sparkContext.broadcast((encoder, *tables))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, near, far = shared.value
