@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, MinMaxScaler, StandardScaler, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,19 +103,27 @@ SVM_GRID = {"regParam": [0.01, 0.1, 0.5], "maxIter": [10, 20, 50]}
 
 
 def _tuned(estimator, grid_values: dict, train: DataFrame, folds: int, parallelism: int):
-    """The best grid point by cross-validation.
+    """``estimator`` refitted with the grid point of the best mean AUC over the folds.
 
-    Above ``parallelism`` 1 the validator's threads share one set of local properties and can
-    clear each other's execution id, so the jobs here fit one grid point at a time.
+    Grid points are fitted side by side from plain threads.  Each has local properties of its
+    own, so no fit can clear another's execution id.
     """
-    grid = ParamGridBuilder()
+    from concurrent.futures import ThreadPoolExecutor
+
+    builder = ParamGridBuilder()
     for name, values in grid_values.items():
-        grid = grid.addGrid(estimator.getParam(name), values)
-    cv = CrossValidator(
-        estimator=estimator, estimatorParamMaps=grid.build(),
-        evaluator=BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction"),
-        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=1)
-    return cv.fit(train)
+        builder = builder.addGrid(estimator.getParam(name), values)
+    grid = builder.build()
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    totals = [0.0] * len(grid)
+    for k in range(folds):
+        rest, held = train.where(F.col("fold") != k).cache(), train.where(F.col("fold") == k).cache()
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            scores = pool.map(lambda point: evaluator.evaluate(estimator.fit(rest, point).transform(held)), grid)
+            totals = [total + score for total, score in zip(totals, scores)]
+        rest.unpersist()
+        held.unpersist()
+    return estimator.fit(train, grid[max(range(len(grid)), key=totals.__getitem__)])
 
 
 def input_profile(processed: DataFrame, cols) -> dict:
@@ -144,15 +152,14 @@ def _tuned_classifier(processed: DataFrame, estimator, grid: dict, cols, seed: i
         train, test = split
         train = train.withColumn("fold", PR.fold_column(folds=folds))
     assembled_train = PR.assembler(list(cols)).transform(train)
-    cv_model = _tuned(estimator, grid, assembled_train, folds, parallelism)
-    best = cv_model.bestModel
+    best = _tuned(estimator, grid, assembled_train, folds, parallelism)
     model = PipelineModel(stages=[PR.assembler(list(cols)), best])
     pred = model.transform(test)
     return model, best, pred, train, test
 
 
 def logistic_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int = 123, folds: int = 3,
-                              grid: dict | None = None, parallelism: int = 1) -> TrainResult:
+                              grid: dict | None = None, parallelism: int = 4) -> TrainResult:
     """Logistic regression tuned by keyed three-fold cross-validation on AUC, then refit.
 
     Before training, the NULL counts of the features and the class balance of
@@ -174,7 +181,7 @@ def logistic_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int
 
 
 def svm_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int = 123, folds: int = 3,
-                         grid: dict | None = None, parallelism: int = 1) -> TrainResult:
+                         grid: dict | None = None, parallelism: int = 4) -> TrainResult:
     """Linear SVM tuned by keyed three-fold cross-validation on AUC, then refit."""
     data = linear_input(processed, cols)
     est = LinearSVC(labelCol="label", featuresCol="features")
