@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm import exact_dedup, mixing, packing, quality, simhash
-from emberline.llm.common import read_table
+from emberline.llm.common import read_table, text_or_empty
 from emberline.llm.jobs import packing_items
 from emberline.sources.tables import materialize
 
@@ -23,9 +23,10 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts keep the row with the largest id, once."""
-    kept = exact_dedup.deduplicate_by_age(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of equal texts keep the row with the largest id, once; texts that share an id are told apart."""
+    kept = exact_dedup.deduplicate_by_age(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_sha256"))
+    keyed = docs.withColumn("_sha256", F.sha2(text_or_empty(), 256))
+    return keyed.join(kept, ["doc_id", "_sha256"], "left_semi").dropDuplicates(["doc_id", "_sha256"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from emberline.llm.common import text_or_empty
 from emberline.sources.tables import materialize
 
 DIGEST_BYTES = 32
+NO_ID = -(1 << 63)  # a missing doc_id inside a shard: whole numbers stay exact, and any id is larger
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,9 +114,10 @@ def deduplicate(history: DataFrame, incoming: DataFrame, digests_per_shard: int
     rows = materialize(digests(history, True).unionByName(digests(incoming, False)), "digests")
     shards = max(1, rows.count() // digests_per_shard)
 
-    groups = rows.groupBy("digest", "held").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    groups = rows.groupBy("digest", "held").agg(
+        F.coalesce(F.max("doc_id"), F.lit(NO_ID)).alias("keep_id"), F.count("*").alias("group_size"))
     merged = groups.groupBy(F.pmod(F.xxhash64("digest"), F.lit(shards))).applyInPandas(
-        merge_shard, "digest binary, keep_id long, group_size long")
+        merge_shard, "digest binary, keep_id long, group_size long").withColumn("keep_id", F.nullif("keep_id", F.lit(NO_ID)))
     return rows.join(merged, "digest").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))

@@ -31,6 +31,15 @@ def test_exact_copies(documents, held, per_shard):
     assert got == want
 
 
+def test_copies_without_an_id_give_way_to_those_with_one(spark):
+    big = (1 << 62) + 1  # not a whole number as a double
+    held = spark.createDataFrame([(big, "a"), (None, "b"), (None, "c")], "doc_id long, text string")
+    new = spark.createDataFrame([(None, "a"), (7, "b"), (None, "c"), (None, "d")], "doc_id long, text string")
+    got = {tuple(r) for r in exact_dedup.deduplicate(held, new).drop("text_sha256").collect()}
+    assert got == {(big, big, 2, True), (None, big, 2, False), (None, 7, 2, False), (7, 7, 2, True),
+                   (None, None, 2, True), (None, None, 1, True)}
+
+
 def test_perfect_hash_is_minimal_and_foreign_digests_fail_the_byte_check():
     words = np.random.default_rng(1).integers(0, 1 << 64, (5000, 4), dtype=np.uint64)
     index = exact_dedup.MinimalPerfectHash(words[:4000])
