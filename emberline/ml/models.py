@@ -10,6 +10,7 @@ pipeline, the scored test rows and one row per reported metric.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -302,10 +303,12 @@ def boosted_confidence(processed: DataFrame, cols=FS.BOOST19, required=FS.BOOST2
 
     Long boosting runs checkpoint their intermediate state every
     ``checkpoint_interval`` rounds, so a lost executor does not replay them all.
-    With ``model_dir``, each finished run's pipeline is saved there and a rerun
-    loads it instead of training again, so a stopped job resumes after the last
-    finished run.  The two runs are independent and train concurrently.
+    With ``model_dir``, each finished run's pipeline is saved there under a name made of its
+    settings and a fingerprint of the training rows.  A rerun on the same rows loads it, so a
+    stopped job resumes after the last finished run; other rows or settings train anew.
+    The two runs are independent and train concurrently.
     """
+    import hashlib
     import os
     from concurrent.futures import ThreadPoolExecutor
 
@@ -318,7 +321,7 @@ def boosted_confidence(processed: DataFrame, cols=FS.BOOST19, required=FS.BOOST2
     def booster(features_col: str):
         return GBTRegressor(featuresCol=features_col, labelCol="label", maxIter=max_iter, maxDepth=6,
                             stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed,
-                            checkpointInterval=checkpoint_interval, cacheNodeIds=True)
+                            checkpointInterval=checkpoint_interval)
 
     runs = {
         "raw": [PR.assembler(list(cols)), booster("features")],
@@ -326,16 +329,26 @@ def boosted_confidence(processed: DataFrame, cols=FS.BOOST19, required=FS.BOOST2
                    MinMaxScaler(inputCol="raw_features", outputCol="features"), booster("features")],
     }
 
+    spark = processed.sparkSession
+    rows_hash = F.xxhash64(*train.columns)
+    content = train.agg(F.count("*"), F.bit_xor(rows_hash), F.sum(rows_hash % 1_000_003)).first()
+    settings = (list(cols), list(required), target, seed, max_iter, *content)
+    name = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
+    log = os.path.join(model_dir, "finished") if model_dir else None
+    if log:  # an empty entry, so that the log can be read before any run has finished
+        spark.createDataFrame([], "name string, path string").write.mode("append").parquet(log)
+        finished = {r["name"]: r["path"] for r in spark.read.schema("name string, path string").parquet(log).where(
+            F.col("name").startswith(name)).collect()}
+
     def fit(run: str) -> PipelineModel:
-        path = os.path.join(model_dir, run) if model_dir else None
-        if path:
-            try:
-                return PipelineModel.load(path)
-            except Exception:
-                pass
+        key = f"{name}-{run}"
+        if log and key in finished:
+            return PipelineModel.load(finished[key])
         model = Pipeline(stages=runs[run]).fit(train)
-        if path:
-            model.write().overwrite().save(path)
+        if log:  # logged only once it is saved whole
+            path = os.path.join(model_dir, f"{key}-{uuid.uuid4().hex[:8]}")
+            model.save(path)
+            spark.createDataFrame([(key, path)], "name string, path string").coalesce(1).write.mode("append").parquet(log)
         return model
 
     with ThreadPoolExecutor(max_workers=len(runs)) as pool:

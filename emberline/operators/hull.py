@@ -1,9 +1,9 @@
 """Planar convex hulls of point sets, as a mergeable aggregate.
 
 The hull of a union of point sets equals the hull of the union of their hulls,
-so hulls are computed in two steps: every task reduces the points it holds to
-the hull vertices of each group (a combiner, with no shuffle of raw points),
-and only those vertices are shuffled and merged per group.  The merge input is
+so hulls are computed in steps: an aggregate keeps the lowest and the highest
+point of each x in a group, every task reduces those it holds to the hull vertices
+of each group, and only the vertices are shuffled and merged per group.  The merge input is
 bounded by the number of tasks times the hull size, not by the group size.
 
 The kernel is Andrew's monotone chain (1979) in NumPy; the area is the shoelace
@@ -78,7 +78,7 @@ def _partial_hulls(keys: list[str], xcol: str, ycol: str):
                 continue
             valid = pdf[xcol].notna() & pdf[ycol].notna()
             for key, g in pdf.assign(_valid=valid).groupby(keys, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
+                key = tuple(None if pd.isna(k) else k for k in (key if isinstance(key, tuple) else (key,)))
                 g = g[g["_valid"]]
                 x, y = g[xcol].to_numpy(float), g[ycol].to_numpy(float)
                 if key in kept:
@@ -107,7 +107,13 @@ def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str =
     key_fields = [schema[k] for k in keys]
     vertex_schema = T.StructType(key_fields + [
         T.StructField(x, T.DoubleType()), T.StructField(y, T.DoubleType())])
-    vertices = points.select(*keys, F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y)) \
+    # Only the lowest and the highest point of each x can be a vertex.  A group without any
+    # valid point keeps rows with a NULL.
+    height = F.col(y).cast("double")
+    height = F.when(~F.isnan(height), height)
+    ends = points.groupBy(*keys, F.col(x).cast("double").alias(x)).agg(
+        F.min(height).alias("_low"), F.max(height).alias("_high"))
+    vertices = ends.select(*keys, x, F.explode(F.array_distinct(F.array("_low", "_high"))).alias(y)) \
         .mapInPandas(_partial_hulls(keys, x, y), vertex_schema)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -8,7 +8,6 @@ rows without refitting.
 from __future__ import annotations
 
 import hashlib
-import logging
 import os
 
 from pyspark.ml import PipelineModel
@@ -24,7 +23,6 @@ from emberline.operators import stats
 from emberline.plans.jobs import processed
 from emberline.sources import tables
 
-log = logging.getLogger(__name__)
 
 def _one_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([tuple(values.values())], schema)
@@ -88,7 +86,8 @@ def regression_metrics(spark, root):
 
 def model_path(spark: SparkSession, root: str, name: str) -> str:
     """Where a named model trained on the tables at ``root`` is saved (in the shared work folder)."""
-    digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    where = root if "://" in root else os.path.abspath(root)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:12]
     return os.path.join(tables.work_dir(spark), "models", f"{name}-{digest}")
 
 
@@ -122,8 +121,12 @@ def gbt_occurrence(spark, root):
 def logistic_occurrence_tuned(spark, root):
     result = MD.logistic_occurrence_tuned(processed(spark, root))
     profile = result.extras["profile"]
-    log.info("linear model input: NULL counts %s; class balance %s",
-             profile["null_counts"], profile["class_balance"])
+    positive, negative, _ = profile["class_balance"]
+    spark.createDataFrame(
+        [("null_count", *row) for row in profile["null_counts"]]
+        + [("class_size", "in_modis", positive), ("class_size", "not in_modis", negative)],
+        "measure string, name string, value long",
+    ).coalesce(1).write.mode("overwrite").parquet(model_path(spark, root, "occurrence_logistic_input_profile"))
     return result.metrics_frame(spark)
 
 

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.ml import metrics as M
-from emberline.operators import hull, stats
+from emberline.operators import episodes, hull, stats
+from emberline.plans import reports
 
 
 def brute_hull_area(points):
@@ -87,7 +88,7 @@ def test_exact_lower_median(spark):
     rnd = random.Random(5)
     values = [rnd.choice([0.5, 1.0, 2.0, rnd.random()]) for _ in range(5001)]
     big = spark.createDataFrame([(v,) for v in values], "x double")
-    value, n = stats.exact_lower_quantile(big, "x", 0.5, accuracy=50, max_candidates=100)
+    value, n = stats.exact_lower_quantile(big, "x", 0.5)
     assert n == 5001 and value == sorted(values)[2500]
 
 
@@ -143,3 +144,37 @@ def test_episode_point_counts_add_up(spark):
                                  "city string, group_id long, latitude double, longitude double")
     assert {tuple(r) for r in episodes.episode_point_counts(rows).collect()} == {
         ("x", 0, 1.0, 2.0, 2), ("x", 1, 1.0, 2.0, 1), ("x", 0, 1.0, 3.0, 1)}
+
+
+def test_exact_quantile_where_one_value_holds_most_rows(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, 7.0).otherwise(F.col("id") / 1000.0).alias("x"))
+    values = sorted(7.0 if k % 10 else k / 1000 for k in range(20_000))
+    for q in (0.0, 0.01, 0.5, 0.99, 1.0):
+        assert stats.exact_lower_quantile(df, "x", q) == (values[max(1, -(-int(q * 20_000) // 1)) - 1], 20_000)
+    assert stats.exact_lower_quantile(df.limit(0), "x") == (None, 0)
+
+
+def test_null_counts_and_medians_of_a_known_table(spark):
+    df = spark.createDataFrame([(1.0, None, "a"), (None, None, "b"), (float("nan"), 2, "c")], "x double, y int, z string")
+    assert {tuple(r) for r in stats.null_counts(df).collect()} == {("x", 1), ("y", 2)}
+    dry = spark.createDataFrame([(v,) for v in (4.0, 1.0, 9.0, None)], "new_dryness_index double")
+    assert [tuple(r) for r in reports.dryness_median(dry).collect()] == [(4.0, 3)]
+
+
+def test_hulls_skip_points_without_coordinates(spark):
+    nan = float("nan")
+    square = [("a", x, y) for x in (0.0, 2.0) for y in (0.0, 1.0, 2.0)]
+    df = spark.createDataFrame(square + [("a", 0.0, nan), ("a", 0.0, None), ("a", None, 9.0), ("a", nan, 9.0),
+                                         ("b", None, None), ("c", 1.0, nan), (None, 1.0, 1.0)],
+                               "g string, longitude double, latitude double")
+    assert {tuple(r) for r in hull.hull_area(df, ["g"]).collect()} == {("a", 4.0), ("b", 0.0), ("c", 0.0), (None, 0.0)}
+
+
+def test_episode_points_keep_every_point(spark):
+    rows = spark.createDataFrame([("A", 1, "2020-05-01", 50.0, -120.0), ("A", 1, "2020-05-02", 49.0, -120.0),
+                                  ("A", 1, "2020-05-02", 49.0, -120.0)],
+                                 "city string, group_id int, date string, latitude double, longitude double")
+    got = episodes.episode_points(rows).first()
+    assert (got.first_date, got.last_date, got.n_points) == ("2020-05-01", "2020-05-02", 3)
+    assert [tuple(p) for p in got.points] == [(49.0, -120.0), (49.0, -120.0), (50.0, -120.0)]
+    assert {tuple(r)[2:] for r in episodes.episode_point_counts(rows).collect()} == {(50.0, -120.0, 1), (49.0, -120.0, 2)}

@@ -103,9 +103,20 @@ def test_stream_tagging_survives_restart(spark, scratch_dir):
     counts, fire_days = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "fire_days")
     SD.start_daily_counts(spark, out, counts, os.path.join(ck, "counts")).awaitTermination()
     SD.start_fire_days(spark, out, fire_days, os.path.join(ck, "fire_days")).awaitTermination()
-    by_day = {r["acq_date"].day: r["n_detections"] for r in spark.read.parquet(counts).collect()}
-    assert by_day == {1: 3, 2: 1}
-    assert [r["fire_days"] for r in spark.read.parquet(fire_days).collect()] == [2]
+    def by_day():
+        return {r["acq_date"].day: r["n_detections"] for r in SD.latest_rows(spark, counts, ["city", "acq_date"]).collect()}
+
+    assert by_day() == {1: 3, 2: 1}
+    assert [r["fire_days"] for r in SD.latest_rows(spark, fire_days, ["city", "year"]).collect()] == [2]
+
+    # One more detection on a counted day updates that day alone; a replayed batch changes nothing.
+    spark.createDataFrame([landed(49.9, 2, "1500", 31)], S.LANDED_DETECTION_SCHEMA).write.mode("append").parquet(landing)
+    for q in SD.start_tagging(spark, landing, sites, out, quarantine, ck):
+        q.awaitTermination()
+    SD.start_daily_counts(spark, out, counts, os.path.join(ck, "counts")).awaitTermination()
+    assert by_day() == {1: 3, 2: 2}
+    SD.append_changes(spark.read.parquet(os.path.join(counts, "batch=0")), 0, counts)
+    assert by_day() == {1: 3, 2: 2}
 
 
 def test_stream_payload_load(spark, scratch_dir):

@@ -129,3 +129,35 @@ def test_test_predictions_table(spark, planted, scratch_dir):
     assert back.columns == ["city", "date", "label", "probability", "prediction"]
     assert back.count() == dict(result.metrics)["n_test"]
     assert back.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_boosting_loads_finished_runs_but_never_those_of_other_rows(spark, planted, scratch_dir):
+    def models():
+        return {p for p in os.listdir(scratch_dir) if p != "finished"}
+
+    first = MD.boosted_confidence(planted, max_iter=2, model_dir=scratch_dir).metrics
+    trained = models()
+    assert len(trained) == 2 and {(run, metric) for run, metric, _ in first} == {
+        (run, metric) for run in ("raw", "scaled") for metric in ("rmse", "r2")}
+    assert MD.boosted_confidence(planted, max_iter=2, model_dir=scratch_dir).metrics == first and models() == trained
+    MD.boosted_confidence(planted.withColumn("confidence", F.lit(5)), max_iter=2, model_dir=scratch_dir)
+    assert len(models()) == 4
+
+
+def test_other_classifiers_find_the_planted_signal(planted):
+    base = planted.agg(F.avg(F.col("in_modis").cast("double"))).first()[0]
+    cols = ["temperature_2m_max", "sunshine_duration"]
+    results = [MD.gbt_occurrence(planted, cols=cols, max_iter=3, max_depth=3),
+               MD.svm_occurrence_tuned(planted, cols=cols, grid={"regParam": [0.01], "maxIter": [20]}),
+               MD.mlp_occurrence(planted, cols=cols, hidden=(4,), max_iter=60, extra=())]
+    accuracies = [dict(result.metrics)["accuracy"] for result in results]
+    assert min(accuracies) > max(base, 1 - base) + 0.1, accuracies
+
+
+def test_preparation_tables_hold_hand_counted_values(spark):
+    rows = spark.createDataFrame([("train", 1.0), ("train", 3.0), ("train", None), ("test", 100.0), ("test", None)],
+                                 "side string, x double")
+    train = rows.where("side = 'train'")
+    assert [tuple(r) for r in PR.impute_table(rows, ["x"]).collect()] == [("x", 2.0, 2)]
+    assert [tuple(r) for r in PR.scale_table(train, ["x"]).collect()] == [("x", 2.0, pytest.approx(2 ** 0.5))]
+    assert [tuple(r) for r in PR.range_table(train, ["x"]).collect()] == [("x", 1.0, 3.0)]
