@@ -63,6 +63,27 @@ def episode_hull_area(rows: DataFrame) -> DataFrame:
                           ["city", "group_id"], x="longitude", y="latitude", out="hull_area")
 
 
+def episode_growth(rows: DataFrame) -> DataFrame:
+    """Hull area of each episode up to each of its fire dates, and the growth on that date."""
+    return hull.daily_hull_growth(rows.select("city", "group_id", "date", "latitude", "longitude"), ["city", "group_id"])
+
+
+def episode_spread_rate(growth: DataFrame) -> DataFrame:
+    """One row per episode of ``episode_growth``: its fastest day, mean growth and rank among all episodes."""
+    episodes = growth.groupBy("city", "group_id").agg(
+        F.min("date").alias("first_date"), F.count("*").alias("n_days"), F.max("area").alias("hull_area"),
+        F.max("growth").alias("max_daily_growth"),
+        F.max(F.struct("growth", (-F.unix_date("date")).alias("early"))).alias("_peak"))
+    # Episodes of equal growth share a rank, so only distinct growths are numbered.
+    ranks = episodes.groupBy("max_daily_growth").agg(F.count("*").alias("_n")).withColumn(
+        "spread_rank", F.lit(1) + F.coalesce(F.sum("_n").over(
+            Window.orderBy(F.desc("max_daily_growth")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return episodes.join(ranks, "max_daily_growth").select(
+        "city", "group_id", "first_date", "n_days", "hull_area", "max_daily_growth",
+        F.date_from_unix_date((-F.col("_peak.early")).cast("int")).alias("max_growth_date"),
+        (F.col("hull_area") / F.col("n_days")).alias("mean_daily_growth"), "spread_rank")
+
+
 def episode_spans(rows: DataFrame) -> DataFrame:
     """First and last date of each episode."""
     return rows.groupBy("city", "group_id").agg(

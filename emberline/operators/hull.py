@@ -95,27 +95,34 @@ def _partial_hulls(keys: list[str], xcol: str, ycol: str):
     return run
 
 
-def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str = "latitude",
-              out: str = "hull_area") -> DataFrame:
-    """Convex hull area per group of points; NULL coordinates are ignored.
+def partial_hulls(points: DataFrame, keys: list[str], x: str = "longitude", y: str = "latitude") -> DataFrame:
+    """A few points per group (keys, x, y) that have the same convex hull as all of them.
 
-    Every group appears once.  Groups with fewer than three distinct points,
-    only collinear points or no valid point get 0.  The result does not depend
-    on how the points are partitioned.
+    A group without any valid point keeps rows with a NULL or NaN.
     """
-    schema = points.schema
-    key_fields = [schema[k] for k in keys]
+    key_fields = [points.schema[k] for k in keys]
     vertex_schema = T.StructType(key_fields + [
         T.StructField(x, T.DoubleType()), T.StructField(y, T.DoubleType())])
-    # Only the lowest and the highest point of each x can be a vertex.  A group without any
-    # valid point keeps rows with a NULL.
+    # Only the lowest and the highest point of each x can be a vertex.
     height = F.col(y).cast("double")
     height = F.when(~F.isnan(height), height)
     ends = points.groupBy(*keys, F.col(x).cast("double").alias(x)).agg(
         F.min(height).alias("_low"), F.max(height).alias("_high"))
-    vertices = ends.select(*keys, x, F.explode(F.array_distinct(F.array("_low", "_high"))).alias(y)) \
+    return ends.select(*keys, x, F.explode(F.array_distinct(F.array("_low", "_high"))).alias(y)) \
         .mapInPandas(_partial_hulls(keys, x, y), vertex_schema)
 
+
+def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str = "latitude",
+              out: str = "hull_area") -> DataFrame:
+    """Convex hull area per group of points; NULL coordinates are ignored.
+
+    Every group appears once.  Groups with fewer than three distinct points,
+    only collinear points or no valid point get 0.  The result does not depend
+    on how the points are partitioned.
+    """
+    key_fields = [points.schema[k] for k in keys]
+    vertices = partial_hulls(points, keys, x, y)
+
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         points = pdf.dropna(subset=[x, y])
         hx, hy = hull_vertices(points[x].to_numpy(float), points[y].to_numpy(float))
@@ -125,3 +132,26 @@ def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str =
 
     out_schema = T.StructType(key_fields + [T.StructField(out, T.DoubleType())])
     return vertices.groupBy(*keys).applyInPandas(merge, out_schema)
+
+
+def daily_hull_growth(points: DataFrame, keys: list[str], day: str = "date", x: str = "longitude",
+                      y: str = "latitude") -> DataFrame:
+    """Per group and day: the hull area of all points up to that day, and its growth since the day before it.
+
+    Areas and growths are rounded to nine decimals.  A task holds the hull points of one group's
+    days, never all its points.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        hx, hy, before, out = np.empty(0), np.empty(0), 0.0, []
+        for at, rows in pdf.groupby(day, sort=True):
+            rows = rows.dropna(subset=[x, y])
+            if len(rows):
+                hx, hy = hull_vertices(np.r_[hx, rows[x].to_numpy(float)], np.r_[hy, rows[y].to_numpy(float)])
+            area = max(before, round(polygon_area(hx, hy), 9))
+            out.append((*pdf[keys].iloc[0], at, area, round(area - before, 9)))
+            before = area
+        return pd.DataFrame(out, columns=[*keys, day, "area", "growth"])
+
+    schema = T.StructType([*(points.schema[k] for k in [*keys, day]), T.StructField("area", T.DoubleType()),
+                           T.StructField("growth", T.DoubleType())])
+    return partial_hulls(points, [*keys, day], x, y).groupBy(*keys).applyInPandas(run, schema)

@@ -65,6 +65,11 @@ def load_new_site_weather(spark: SparkSession, root: str) -> DataFrame:
     return WX.load_new_site_weather_from(spark, root)
 
 
+def fill_weather_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stored weather plus every city-day that only landed payloads hold."""
+    return PL.fill_weather_gaps(tables.read_weather(spark, root), tables.read_payloads(spark, root))
+
+
 def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     return WX.weather_coverage(tables.read_sites(spark, root), tables.read_weather(spark, root))
 
@@ -105,6 +110,20 @@ def write_processed(spark: SparkSession, root: str, out: str) -> None:
     FTB.write_processed(processed(spark, root), out)
 
 
+def facts_from_downloads(spark: SparkSession, downloads: str, root: str, out: str) -> DataFrame:
+    """Build the processed table at ``out`` from headed CSV detection files under ``downloads``.
+
+    Weather is the stored table with newly fetched sites added; sites, weather and payloads come from
+    ``root``.  Returns the date, city, label and derived features of the written rows.
+    """
+    detections = sinks.read_csv_typed(spark, downloads, S.DETECTION_SCHEMA)
+    weather = load_new_site_weather(spark, root)
+    facts = FTB.processed(FTB.joins.combine_fire_weather(
+        FTB.tagged(detections, tables.read_sites(spark, root)), weather))
+    FTB.write_processed(facts, out, mode="errorifexists")
+    return spark.read.parquet(out).select("date", "city", "in_modis", *S.DERIVED_FEATURES)
+
+
 # Reports.
 
 def intensity_by_city_year(spark, root):
@@ -187,6 +206,10 @@ def yearly_climate_by_day(spark, root):
     return R.yearly_climate_by_day(tables.read_weather(spark, root))
 
 
+def fire_year_anomalies(spark, root):
+    return R.fire_year_anomalies(processed(spark, root), tables.read_weather(spark, root))
+
+
 def fire_climate_trend(spark, root):
     return R.fire_climate_trend(processed(spark, root))
 
@@ -252,6 +275,11 @@ def episode_hull_area(spark, root, max_gap: int = 1):
     return EP.episode_hull_area(_episode_rows(spark, root, max_gap))
 
 
+def episode_spread_rate(spark, root, max_gap: int = 1):
+    """Fire episodes ranked by their largest daily growth; the growth of every day is written as a table first."""
+    return EP.episode_spread_rate(tables.materialize(EP.episode_growth(_episode_rows(spark, root, max_gap)), "growth"))
+
+
 def largest_fire_area(spark, root, max_gap: int = 1):
     return episode_hull_area(spark, root, max_gap).groupBy("city").agg(
         F.max("hull_area").alias("largest_fire_area"))

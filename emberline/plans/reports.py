@@ -16,7 +16,7 @@ bounded by construction (one row per calendar year).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions import features as FT
@@ -207,6 +207,32 @@ def yearly_climate_by_day(weather: DataFrame) -> DataFrame:
         F.count("*").alias("n_city_days"))
 
 
+def fire_year_anomalies(processed: DataFrame, weather: DataFrame) -> DataFrame:
+    """How far each site's year departs from normal in fire days, temperature, precipitation and dryness.
+
+    A day's normal is the city's mean over all days of the same calendar month; a day with several
+    distinct weather rows counts once, with their mean.  A year's fire days are compared with the
+    city's mean over its years with weather.
+    """
+    measures = ["temperature_2m_mean", "precipitation_sum", "shortwave_radiation_sum", "et0_fao_evapotranspiration"]
+    days = (weather.withColumn("day", P.utc_day("date")).where(F.col("day").isNotNull()).distinct()
+            .groupBy("city", "day").agg(*[F.avg(c).alias(c) for c in measures])
+            .select("city", "day", F.col("temperature_2m_mean").alias("temperature"),
+                    F.col("precipitation_sum").alias("precipitation"),
+                    F.try_divide("shortwave_radiation_sum", "et0_fao_evapotranspiration").alias("dryness")))
+    values = ["temperature", "precipitation", "dryness"]
+    month = Window.partitionBy("city", F.month("day"))
+    years = (days.withColumns({c: F.col(c) - F.avg(c).over(month) for c in values})
+             .groupBy("city", F.year("day").alias("year"))
+             .agg(*[F.round(F.avg(c), 6).alias(f"{c}_anomaly") for c in values]))
+    fires = fire_rows(processed).groupBy("city", F.year("date").alias("year")).agg(
+        F.count_distinct("date").alias("fire_days"))
+    return years.join(fires, ["city", "year"], "left").na.fill(0, ["fire_days"]).select(
+        "city", "year", "fire_days",
+        F.round(F.col("fire_days") - F.avg("fire_days").over(Window.partitionBy("city")), 6).alias("fire_days_anomaly"),
+        *[f"{c}_anomaly" for c in values])
+
+
 def fire_climate_trend(processed: DataFrame) -> DataFrame:
     """Fire days and climate per year in one aggregation (fire-free years give 0 days)."""
     dated = _year(processed.where(F.col("date").isNotNull()))
