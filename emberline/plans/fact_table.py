@@ -100,6 +100,15 @@ def processed_from(spark: SparkSession, root: str) -> DataFrame:
     return processed(combined, city_rows_bound=bound)
 
 
+def row_features_from(spark: SparkSession, root: str) -> DataFrame:
+    """The processed columns that a row gives by itself: all but the rolling precipitation.
+
+    No rows are ordered or written, whatever the size of the tables.
+    """
+    return combined_from(spark, root).withColumns(FT.row_features(24.0)).select(
+        *[c for c in S.PROCESSED_COLUMNS if c != "new_cumulative_precipitation"])
+
+
 def enriched_from(spark: SparkSession, root: str) -> DataFrame:
     return joins.enrich_detections(tagged_from(spark, root), tables.read_weather(spark, root))
 

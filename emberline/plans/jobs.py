@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.operators import clusters
 from emberline.operators import episodes as EP
 from emberline.operators import stats, validate
 from emberline.plans import fact_table as FTB
@@ -101,6 +102,11 @@ def processed(spark: SparkSession, root: str) -> DataFrame:
     return FTB.processed_from(spark, root)
 
 
+def facts(spark: SparkSession, root: str) -> DataFrame:
+    """The processed fact table without the rolling precipitation, whose order of rows is costly."""
+    return FTB.row_features_from(spark, root)
+
+
 def derive_fire_features(spark: SparkSession, root: str) -> DataFrame:
     """Date, city, label and the eleven derived features of every fact row."""
     return processed(spark, root).select("date", "city", "in_modis", *S.DERIVED_FEATURES)
@@ -127,7 +133,7 @@ def facts_from_downloads(spark: SparkSession, downloads: str, root: str, out: st
 # Reports.
 
 def intensity_by_city_year(spark, root):
-    return R.intensity_by_city_year(processed(spark, root))
+    return R.intensity_by_city_year(facts(spark, root))
 
 
 def intensity_long_form(spark, root):
@@ -143,7 +149,7 @@ def conditions_long_form(spark, root):
 
 
 def dryness_median(spark, root):
-    return R.dryness_median(processed(spark, root))
+    return R.dryness_median(facts(spark, root))
 
 
 def risk_by_dryness_precip(spark, root):
@@ -151,11 +157,11 @@ def risk_by_dryness_precip(spark, root):
 
 
 def brightness_by_soil_humidity(spark, root):
-    return R.brightness_by_soil_humidity(processed(spark, root))
+    return R.brightness_by_soil_humidity(facts(spark, root))
 
 
 def max_intensity_by_wind(spark, root):
-    return R.max_intensity_by_wind(processed(spark, root))
+    return R.max_intensity_by_wind(facts(spark, root))
 
 
 def wind_matrix(spark, root):
@@ -163,19 +169,19 @@ def wind_matrix(spark, root):
 
 
 def pairwise_distributions(spark, root):
-    return R.pairwise_distributions(processed(spark, root))
+    return R.pairwise_distributions(facts(spark, root))
 
 
 def fire_days_by_city(spark, root):
-    return R.fire_days_by_city(processed(spark, root))
+    return R.fire_days_by_city(facts(spark, root))
 
 
 def fire_days_by_year(spark, root):
-    return R.fire_days_by_year(processed(spark, root))
+    return R.fire_days_by_year(facts(spark, root))
 
 
 def fire_days_by_city_year(spark, root):
-    return R.fire_days_by_city_year(processed(spark, root))
+    return R.fire_days_by_city_year(facts(spark, root))
 
 
 def fire_days_matrix(spark, root):
@@ -186,7 +192,7 @@ def fire_days_matrix(spark, root):
 
 def fire_season_bounds(spark, root):
     """First and last fire day, fire days and season length per city and year."""
-    return R.fire_season_bounds(processed(spark, root))
+    return R.fire_season_bounds(facts(spark, root))
 
 
 def weather_gap_report(spark, root):
@@ -195,11 +201,11 @@ def weather_gap_report(spark, root):
 
 
 def daily_detection_counts(spark, root):
-    return R.daily_detection_counts(processed(spark, root))
+    return R.daily_detection_counts(facts(spark, root))
 
 
 def yearly_climate(spark, root):
-    return R.yearly_climate(processed(spark, root))
+    return R.yearly_climate(facts(spark, root))
 
 
 def yearly_climate_by_day(spark, root):
@@ -207,15 +213,15 @@ def yearly_climate_by_day(spark, root):
 
 
 def fire_year_anomalies(spark, root):
-    return R.fire_year_anomalies(processed(spark, root), tables.read_weather(spark, root))
+    return R.fire_year_anomalies(facts(spark, root), tables.read_weather(spark, root))
 
 
 def fire_climate_trend(spark, root):
-    return R.fire_climate_trend(processed(spark, root))
+    return R.fire_climate_trend(facts(spark, root))
 
 
 def mean_yearly_peak_intensity(spark, root):
-    return R.mean_yearly_peak_intensity(processed(spark, root))
+    return R.mean_yearly_peak_intensity(facts(spark, root))
 
 
 def yearly_peak_rows(spark, root):
@@ -223,7 +229,7 @@ def yearly_peak_rows(spark, root):
 
 
 def city_year_profile(spark, root, cities=None, years=R.DEFAULT_YEARS):
-    return R.city_year_profile(processed(spark, root), cities, years)
+    return R.city_year_profile(facts(spark, root), cities, years)
 
 
 def compare_years(spark, root, years=R.DEFAULT_YEARS):
@@ -235,7 +241,7 @@ def compare_years_scaled(spark, root, years=R.DEFAULT_YEARS):
 
 
 def fire_definition_agreement(spark, root):
-    return R.fire_definition_agreement(processed(spark, root))
+    return R.fire_definition_agreement(facts(spark, root))
 
 
 def drought_index(spark, root):
@@ -243,18 +249,24 @@ def drought_index(spark, root):
 
 
 def largest_daily_extent(spark, root):
-    return R.largest_daily_extent(processed(spark, root))
+    return R.largest_daily_extent(facts(spark, root))
+
+
+def fire_clusters(spark, root):
+    """Individual fires anywhere; every detection is first written with the key of its fire."""
+    valid = tables.materialize(validate_detections(spark, root), "validated")
+    return clusters.fire_summary(tables.materialize(clusters.with_fire(valid), "detections-by-fire"))
 
 
 # Episodes.
 
 def fire_episodes(spark, root, max_gap: int = 1):
-    return EP.fire_episodes(R.fire_rows(processed(spark, root)), max_gap)
+    return EP.fire_episodes(R.fire_rows(facts(spark, root)), max_gap)
 
 
 def staged_fire_rows(spark, root):
     """Fire rows with the columns the episode jobs use, written once to the work folder."""
-    return tables.materialize(R.fire_rows(processed(spark, root)).select(
+    return tables.materialize(R.fire_rows(facts(spark, root)).select(
         "city", "date", "latitude", "longitude", "new_fire_intensity"), "fire-rows")
 
 
@@ -312,15 +324,15 @@ def null_counts(spark, root):
 
 
 def class_balance(spark, root):
-    return stats.class_balance(processed(spark, root), "in_modis")
+    return stats.class_balance(facts(spark, root), "in_modis")
 
 
 def frp_histogram(spark, root, bins: int = 50):
-    return stats.histogram(processed(spark, root), "frp", bins)
+    return stats.histogram(facts(spark, root), "frp", bins)
 
 
 def frp_skewness(spark, root):
-    return stats.sample_skewness(processed(spark, root), "frp")
+    return stats.sample_skewness(facts(spark, root), "frp")
 
 
 def approx_frp_quantiles(spark, root, qs=(0.5, 0.9, 0.99), accuracy: int = 10_000):

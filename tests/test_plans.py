@@ -43,3 +43,8 @@ def test_only_the_hull_runs_python(spark, small_tables):
     for name in ("intensity_by_city_year", "fire_episodes", "drought_index", "pairwise_distributions"):
         other = physical(getattr(jobs, name)(spark, small_tables))
         assert "Pandas" not in other and "EvalPython" not in other, name
+
+
+def test_reports_without_rolling_precipitation_order_no_rows(spark, small_tables):
+    plan = physical(jobs.intensity_by_city_year(spark, small_tables))
+    assert "Window" not in plan and "rangepartitioning" not in plan
