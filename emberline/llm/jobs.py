@@ -12,9 +12,12 @@ from emberline.llm.common import read_table, text_or_empty, word_count
 def cross_entropy_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much each document reads like those labelled as good and harmless, against the whole corpus."""
     documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    good = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct().withColumn("in_target", F.lit(True))
     # Labels grow with the corpus, so the join is planned as one of two large tables from the start.
-    good = documents.join(labels.where("quality = 1 and toxic = 0").select("doc_id").hint("merge"), "doc_id", "left_semi")
-    return language_model.cross_entropy_difference(documents, good, documents, vocabulary_from=[documents])
+    marked = documents.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
+    return language_model.score_marked(marked.select(
+        "doc_id", "text", F.lit(True).alias("scored"), F.coalesce("in_target", F.lit(False)).alias("in_target"),
+        F.lit(True).alias("in_background")))
 
 
 def packing_items(documents: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -126,11 +127,46 @@ def test_cross_entropy_difference_prefers_the_target(spark, documents, nothing):
     assert len(odd) == documents.count() and all((r.n_words == 0) == (r.target_loss is None) for r in odd)
 
 
-def test_bigram_losses_are_those_of_a_plain_model():
-    counts = np.array([[0, 2, 1], [3, 0, 0], [0, 0, 0]])
-    prior = np.array([4, 3, 2]) / 9
-    want = -np.log((counts + 5 * prior) / (np.array([[3], [3], [0]]) + 5))
-    assert np.allclose(language_model.losses(counts, 5), want, atol=1e-6)
+def plain_losses(texts, corpus, total, vocabulary, prior_weight):
+    """Mean loss of each text by a bigram model over all words, and the number of words in the corpus."""
+    words, contexts, pairs = Counter(), Counter(), Counter()
+    for text in corpus:
+        said = text.lower().split()
+        words.update(said)
+        contexts.update([None, *said][:len(said)])
+        pairs.update(zip([None, *said], said))
+    scale = (total or 1) / (words.total() or 1)
+    out = []
+    for text in texts:
+        said = text.lower().split()
+        out.append(np.mean([
+            -np.log((pairs[c, w] * scale + prior_weight * (words[w] * scale + 1) / (words.total() * scale + vocabulary + 1))
+                    / (contexts[c] * scale + prior_weight)) for c, w in zip([None, *said], said)]) if said else None)
+    return out
+
+
+def test_losses_are_those_of_a_plain_model_over_all_words(documents):
+    target = documents.where("doc_id % 3 = 0")
+    rows = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
+    near = [t for d, t in rows if d % 3 == 0]
+    total, vocabulary = sum(len(t.split()) for t in near), len({w for _, t in rows for w in t.lower().split()})
+    texts = [t for _, t in rows]
+    want = dict(zip([d for d, _ in rows], zip(plain_losses(texts, near, total, vocabulary, 5.0),
+                                              plain_losses(texts, texts, total, vocabulary, 5.0))))
+    got = language_model.cross_entropy_difference(documents, target, documents, prior_weight=5.0).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r.target_loss, r.background_loss) == (pytest.approx(want[r.doc_id][0]), pytest.approx(want[r.doc_id][1]))
+
+
+def test_rare_words_tell_documents_apart(spark):
+    # Made-up corpora: thousands of common words in both, and rare ones that only one of them has.
+    common = " ".join(f"common{k} common{k}" for k in range(2500))
+    rows = spark.createDataFrame([(1, common), (2, common), (3, "rarenear rarenear"), (4, "rarefar rarefar")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.difference for r in language_model.cross_entropy_difference(
+        rows, rows.where("doc_id in (1, 3)"), rows).collect()}
+    assert got[3] < got[4]
 
 
 @pytest.mark.parametrize("cuts", [[], [1, 3, 5, 5, 7], [4], list(range(1, 11))])
