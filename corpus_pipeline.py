@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import exact_dedup, mixing, packing, quality, simhash
+from emberline.llm import exact_dedup, mixing, quality, simhash
 from emberline.llm.common import read_table, text_or_empty
-from emberline.llm.jobs import packing_items
+from emberline.llm.jobs import packed_texts
 from emberline.sources.tables import materialize
 
 
@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A training sequence, and a place in it, for every document of the mix."""
-    return packing.pack(packing_items(docs))
+    """The text of every document of the mix, with its training sequence and place in it."""
+    return packed_texts(docs)
 
 
 STAGES = [

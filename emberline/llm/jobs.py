@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm import (exact_dedup, language_model, mixing, packing, quality, repeats, simhash, top_k)
 from emberline.llm.common import read_table, text_or_empty, word_count
+from emberline.sources.tables import materialize
 
 
 def cross_entropy_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -31,6 +32,20 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(packing_items(read_table(spark, root, "documents")))
 
 
+def packed_texts(documents: DataFrame) -> DataFrame:
+    """Training sequences with their text: every row of ``documents`` (doc_id, source, text), piece by piece.
+
+    Returns the columns of ``packing.pack`` and text.  Rows are told apart by a key of their own,
+    so copies and cut documents may share an id.  The pieces of a row, in order, are its whole text.
+    """
+    rows = materialize(documents.select("doc_id", "source", F.col("text").cast("string").alias("text"))
+                       .withColumn("row", F.monotonically_increasing_id()), "rows-to-pack")
+    placed = packing.pack(packing_items(rows.select(F.col("row").alias("doc_id"), "source", "text")))
+    texts = packing.piece_texts(rows.select("row", "doc_id", "text"))
+    return placed.withColumnRenamed("doc_id", "row").join(texts, ["row", "piece"]).select(
+        "doc_id", "piece", "size", "source", "bin_id", "bin_offset", "text")
+
+
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_dedup.deduplicate_by_age(read_table(spark, root, "documents"))

@@ -9,12 +9,19 @@ the bitmaps allow one: the tightest compatible bin.  Without one, a new bin open
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.llm.common import WORD_PATTERN, byte_rows
+
 SCAN = 256  # bins compared at a time while the search goes on
+CAPACITY = 2048
 
 
 class _Bitmaps:
@@ -69,7 +76,7 @@ def pack_shard(size: np.ndarray, source: pd.Series, cluster: pd.Series, capacity
     return bin_of, offset
 
 
-def pack(items: DataFrame, capacity: int = 2048, items_per_shard: int = 8192, seed: int = 11) -> DataFrame:
+def pack(items: DataFrame, capacity: int = CAPACITY, items_per_shard: int = 8192, seed: int = 11) -> DataFrame:
     """Pack ``items`` (doc_id, size, source, cluster; other columns are ignored) into bins of ``capacity``.
 
     Returns one row per piece: doc_id, piece (from 0), size, source, bin_id, bin_offset.  An
@@ -105,3 +112,26 @@ def pack(items: DataFrame, capacity: int = 2048, items_per_shard: int = 8192, se
             .groupBy("shard").applyInPandas(
                 run, "doc_id long, piece long, size long, source string, bin_id string, bin_offset long"))
     return part.unionByName(full)
+
+
+def piece_texts(rows: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """(row, doc_id, piece, text) for ``rows`` (row, doc_id, text), cut where ``pack`` cuts them.
+
+    A piece keeps the white space behind its words, and the first one what stands before them.
+    """
+    word = re.compile(WORD_PATTERN.encode())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in byte_rows(batches, 2):
+            owner, piece, out = [], [], []
+            for k, text in enumerate(texts):
+                cuts = [0, *[m.start() for m in word.finditer(text)][capacity::capacity], len(text)]
+                owner += [k] * (len(cuts) - 1)
+                piece += range(len(cuts) - 1)
+                out += [text[a:b] for a, b in zip(cuts, cuts[1:])]
+            own = pa.array(owner, pa.int64())
+            yield pa.record_batch([part.column(0).take(own), part.column(1).take(own), pa.array(piece, pa.int64()),
+                                   pa.array(out, pa.binary()).cast(pa.string())], names=["row", "doc_id", "piece", "text"])
+
+    return rows.select("row", F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "row long, doc_id long, piece long, text string")

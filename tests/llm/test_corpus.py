@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.llm import chat, language_model, mixing, packing, quality, token_files, top_k
+from emberline.llm import chat, jobs, language_model, mixing, packing, quality, token_files, top_k
 from emberline.llm.common import word_count
 
 
@@ -74,6 +74,24 @@ def test_packing_breaks_no_rule_and_loses_nothing(documents):
         assert end <= 256
 
 
+def test_packed_sequences_hold_every_text_of_the_mix(spark, documents):
+    # A made-up mix: copies and a cut document share an id, one row has none, two texts fill several sequences.
+    long = "  " + " \n".join(f"w{k}" for k in range(5000))
+    mixed = documents.select("doc_id", "source", "text").union(spark.createDataFrame(
+        [(7000, "a", long), (7000, "a", long), (7000, "a", "w7 w8 "), (None, "b", "without an id")],
+        "doc_id long, source string, text string"))
+    rows = jobs.packed_texts(mixed).collect()
+    assert all(len(r.text.encode().split()) == r.size for r in rows)
+    assert Counter(r.text for r in rows if r.doc_id != 7000 and r.size < 2000 and r.piece == 0)["without an id"] == 1
+    pieces = [r.text for r in sorted(rows, key=lambda r: r.piece) if r.doc_id == 7000]
+    assert Counter(pieces) == Counter([long[:long.index("w2048")], long[long.index("w2048"):long.index("w4096")],
+                                       long[long.index("w4096"):]] * 2 + ["w7 w8 "])
+    whole: dict = {}
+    for r in sorted((r for r in rows if r.doc_id not in (7000, None)), key=lambda r: r.piece):
+        whole[r.doc_id] = whole.get(r.doc_id, "") + r.text
+    assert whole == {r.doc_id: r.text or "" for r in documents.collect()}
+
+
 def test_packing_takes_the_tightest_compatible_bin():
     rng = np.random.default_rng(4)
     size = np.sort(rng.integers(1, 60, 400))[::-1].copy()
