@@ -197,6 +197,19 @@ def test_documents_run_on_over_file_ends(spark, scratch_dir, cuts):
     assert [r.n_tokens for r in got.orderBy("document").collect()] == [2, 0, 5, 1]
 
 
+@pytest.mark.parametrize("block_bytes", [4, 12, 40])
+def test_documents_run_on_over_blocks_of_a_file_too_large_to_read_whole(spark, scratch_dir, block_bytes):
+    for name, ids in (("a", [1, 2, 9, 9, 3, 4, 5, 6, 7]), ("b", [8, 9, 1])):
+        with open(os.path.join(scratch_dir, f"{name} 1.bin"), "wb") as f:
+            f.write(np.array(ids, "<u4").tobytes())
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", "20")
+    try:
+        got = token_files.document_token_counts(spark, scratch_dir, 9, width=4, block_bytes=block_bytes)
+        assert [r.n_tokens for r in got.orderBy("document").collect()] == [2, 0, 6, 1]
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_chats_come_back_as_they_were(spark):
     # Made-up chats that share beginnings and hold the template's own control strings.
     trap = "\\### assistant: </turn>\n ok \\h\\l # < :"
