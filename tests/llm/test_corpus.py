@@ -236,6 +236,21 @@ def test_shared_turns_are_written_once():
     assert [n["parent"] for n in tree["nodes"]] == [-1, 0, 0]
 
 
+def test_turns_shared_by_more_than_a_tree_are_written_once(spark):
+    # Made-up chats: all share three turns, halves share a fourth, ten end alike, one has no id.
+    rows = []
+    for k in range(60):
+        turns = ["a", "b", "c"] + ([] if k < 10 else [f"half {k % 2}", f"own {k}"])
+        rows += [(k or None, t, ("user", "assistant")[t % 2], text) for t, text in enumerate(turns)]
+    trees = chat.prefix_trees(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), per_tree=4)
+    written = Counter(text for tree in trees.collect() for _, text in chat.parse(tree.text))
+    assert written == Counter(["a", "b", "c", "half 0", "half 1", *(f"own {k}" for k in range(10, 60))])
+    got = {r.conv_id: r for r in chat.read_back(trees).collect()}
+    assert len(got) == 60 and got[None].n_turns == 3 and got[1].loss_chars == 1 and got[11].loss_chars == 7
+    said = "user\na\nassistant\nb\nuser\nc\nassistant\nhalf 1\nuser\nown 11\n"
+    assert got[11].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+
+
 @pytest.mark.parametrize("k", [1, 10, 1000])
 def test_top_k_equals_brute_force(spark, k):
     rng = np.random.default_rng(6)
