@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.sources.tables import table_path
+from emberline.sources.tables import materialize, table_path
 
 # A word is a run of anything but ASCII white space; bytes.split() cuts at the same bytes.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -41,3 +41,12 @@ def byte_rows(batches: Iterator[pa.RecordBatch], column: int = 1,
 
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def with_row_keys(documents: DataFrame) -> DataFrame:
+    """``documents`` written once with ``row_key``: unique, and rising with doc_id; rows without an id come last.
+
+    The text's hash orders rows that share an id or lack one, so they spread over tasks.
+    """
+    return materialize(documents.orderBy(F.col("doc_id").cast("long").asc_nulls_last(), F.xxhash64(text_or_empty()))
+                       .withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")

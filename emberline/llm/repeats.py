@@ -1,7 +1,8 @@
 """Removal of repeated passages, found with suffix arrays.
 
 A byte goes when a string of ``length`` bytes that covers it also starts earlier in the
-corpus: in a document with a smaller id, or further up in the same one.
+corpus: in a document with a smaller id, or further up in the same one.  Documents without an
+id come after all others.
 
 Places that can hold the same string must meet in one task.  Every window of ``length``
 bytes names an anchor: the ``GRAM``-byte string in it with the smallest hash.  Equal
@@ -25,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.llm.common import byte_rows
+from emberline.llm.common import byte_rows, with_row_keys
 from emberline.sources.tables import materialize
 
 GRAM = 32  # a power of two, below the length of a repeat
@@ -193,18 +194,20 @@ def remove_repeats(documents: DataFrame, length: int = 100, crowd: int = 20_000)
     Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs),
     kept (the remaining bytes) and kept_sha256.  Texts are UTF-8 bytes, so a cut may split a
     character.  NULL texts count as empty; other columns are ignored.  Repeats never run across
-    documents.  Ids should be unique: equal rows are treated as one document, returned twice.
+    documents.  Rows that share an id or lack one are documents of their own.
 
     Repeats found inside a batch of documents are settled before the shuffle, so a passage in a
     third of all documents sends few rows to its task.  An anchor with more than ``crowd``
     different runs is not gathered: its windows are compared by hash in plain aggregates.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    keyed = with_row_keys(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
+    # From here to the end, a document goes by its row's key.
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text", F.col("doc_id").alias("given_id"))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, bodies in byte_rows(batches):
             found = []
-            ids = part.column(0).fill_null(-1).to_numpy()
+            ids = part.column(0).to_numpy()
             for doc_id, text in zip(ids.tolist(), bodies):
                 if len(text) < length:
                     continue
@@ -253,16 +256,16 @@ def remove_repeats(documents: DataFrame, length: int = 100, crowd: int = 20_000)
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3).compress
         for part, bodies in byte_rows(batches):
-            yield pa.record_batch([part.column(0).fill_null(-1), pa.array(map(press, bodies), pa.binary())],
-                                  names=["doc_id", "text"])
+            yield pa.record_batch([part.column(0), pa.array(map(press, bodies), pa.binary()), part.column(2)],
+                                  names=["doc_id", "text", "given_id"])
 
     def with_text(spans: DataFrame) -> DataFrame:
         """Every document with its list of spans; documents without any keep a NULL.
 
         Texts cross the shuffle compressed: they are most of what this operator moves.
         """
-        return texts.mapInArrow(packed, "doc_id long, text binary").join(
-            per_document(spans), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
+        return texts.mapInArrow(packed, "doc_id long, text binary, given_id long").join(
+            per_document(spans), F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans", "given_id")
 
     def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -301,7 +304,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, crowd: int = 20_000)
                 cuts = zip([0, *end.tolist()], [*start.tolist(), len(text)])
                 kept = b"".join(text[a:b] for a, b in cuts)
                 rows.append((len(text), len(text) - len(kept), len(start), kept, hashlib.sha256(kept).hexdigest()))
-            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, t) for c, t in zip(
+            yield pa.RecordBatch.from_arrays([part.column(3), *(pa.array(c, t) for c, t in zip(
                 zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string())))],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 

@@ -123,3 +123,18 @@ def test_rows_without_ids_do_not_stop_a_run(documents):
     assert exact_dedup.deduplicate_by_age(odd).count() == n
     assert simhash.near_duplicates(odd).count() == n
     assert repeats.remove_repeats(odd).count() == n
+
+
+def test_repeats_among_rows_that_share_an_id_or_lack_one(spark):
+    # Made-up texts of random letters; only ``passage`` repeats, at one place in each text.
+    rng = np.random.default_rng(8)
+    passage, *own = (bytes(rng.integers(97, 123, 150, dtype=np.uint8)).decode() for _ in range(8))
+    texts = [(None, own[0] + passage), (None, own[1] + passage), (None, own[2] + own[3]), (5, own[4] + passage),
+             (9, own[5] + passage), (9, own[6] + own[6])]
+    got = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = sorted(((r.doc_id or 0, bytes(r.kept).decode()) for r in got))
+    assert [d for d, _ in left] == [0, 0, 0, 5, 9, 9]
+    assert (5, own[4] + passage) in left and (0, own[2] + own[3]) in left and (9, own[6]) in left
+    # A byte or two beside the passage may repeat by chance.
+    assert all(any(d == doc and o.startswith(t) and len(t) > 145 for d, t in left) for doc, o in
+               ((0, own[0]), (0, own[1]), (9, own[5])))
