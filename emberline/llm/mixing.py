@@ -105,8 +105,9 @@ def mix(documents: DataFrame, weights=None, block_words: int = 16, shard_words:
 
     shards = per_source([(s, k, total[s], target[s], max(1, round(total[s] / per_shard))) for k, s in enumerate(sources)],
                         "name string, source_no int, source_size long, target double, shards int")
+    known = F.coalesce("doc_id", "digest")  # rows without an id spread over the shards by their text
     dealt = sizes.join(shards, F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards")).cast("int"))
+        "shard", F.pmod(F.xxhash64(known, F.lit(seed)), F.col("shards")).cast("int"))
     found = dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("words")).orderBy("source_no", "shard").toPandas()
 
     blocks = sainte_lague(np.array([target[s] for s in sources]), round(sum(target.values()) / block_words),
@@ -128,7 +129,7 @@ def mix(documents: DataFrame, weights=None, block_words: int = 16, shard_words:
 
     # Documents of a shard lie end to end, in seeded order; [begin, begin + size) is a document's place.
     ordered = Window.partitionBy("source_no", "shard").orderBy(
-        F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size", "digest").rowsBetween(Window.unboundedPreceding, 0)
+        F.xxhash64(known, F.lit(seed + 1)), "doc_id", "size", "digest").rowsBetween(Window.unboundedPreceding, 0)
     placed = dealt.withColumn("begin", F.sum("size").over(ordered) - F.col("size")).join(quotas, ["source_no", "shard"])
 
     def overlap(start, end):
@@ -156,7 +157,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
         F.max("size").alias("_size"), F.first(F.struct("copies", "parts")).alias("_take"))
     whole = F.when(F.col("_size") == 0, F.lit(1)).otherwise(F.col("_take.copies"))
     nothing = F.struct(F.lit(0).cast("long").alias("from"), F.col("_size").alias("to"))
-    joined = documents.join(takes, (F.col("doc_id").cast("long") == F.col("_id"))
+    joined = documents.join(takes, F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
                             & (F.xxhash64(F.col("text")) == F.col("_digest")))
     pieces = joined.withColumn("_part", F.explode(F.concat(F.array_repeat(nothing, whole), F.col("_take.parts"))))
     cut = (F.col("_part.to") - F.col("_part.from")) < F.col("_size")

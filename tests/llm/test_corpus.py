@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emberline.llm import chat, jobs, language_model, mixing, packing, quality, token_files, top_k
 from emberline.llm.common import word_count
 
@@ -92,6 +93,21 @@ def test_packed_sequences_hold_every_text_of_the_mix(spark, documents):
     assert whole == {r.doc_id: r.text or "" for r in documents.collect()}
 
 
+def test_documents_without_an_id_go_through_all_stages(spark, scratch_dir):
+    # Made-up documents of random words; every third has no id, and two of those are equal.
+    # 64 words each fill whole blocks of the mix, so it takes every text once and cuts none.
+    rng = np.random.default_rng(12)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 10_000, 64)) for _ in range(30)]
+    rows = [(None if k % 3 == 0 else k, t, "a") for k, t in enumerate(texts)] + [(None, texts[0], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(os.path.join(scratch_dir, "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, scratch_dir)
+        assert docs.columns == ["doc_id", "text", "source"]
+    assert sorted(r.text for r in docs.collect()) == sorted(texts)
+    assert corpus_pipeline.pack_sequences(spark, docs, scratch_dir).where("doc_id is null").count() == 10
+
+
 def test_packing_takes_the_tightest_compatible_bin():
     rng = np.random.default_rng(4)
     size = np.sort(rng.integers(1, 60, 400))[::-1].copy()
