@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm import (exact_dedup, language_model, mixing, packing, quality, repeats, simhash, top_k)
+from emberline.llm import (exact_dedup, language_model, mixing, packing, phrases, prefix_trie, quality, repeats, simhash,
+                           top_k, toxicity)
 from emberline.llm.common import read_table, text_or_empty, word_count
 from emberline.sources.tables import materialize
 
@@ -77,3 +78,21 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones."""
     documents = read_table(spark, root, "documents")
     return quality.score(documents, quality.fit(documents, read_table(spark, root, "labels")))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, with the labelled documents that speak for it."""
+    return toxicity.score(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def conversation_nodes(conversations: DataFrame) -> DataFrame:
+    """What conversations (conv_id, turns) share: every node of their trie, with a digest of the ids that end there."""
+    nodes, ends = prefix_trie.prefix_trie(conversations)
+    return nodes.join(prefix_trie.end_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("ends_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, root, "documents"))
