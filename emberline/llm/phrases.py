@@ -16,9 +16,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,8 @@ from emberline.sources.tables import materialize
 SLOT_BITS = 21  # the filter has 2 ** 21 slots of 64 bits: 16 MB
 KINDS = W.byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-COUNTS = "lang string, words int, phrase string, key long, n long"
+CHUNK_BYTES = 4 << 20  # a chunk's arrays take about twenty times its text
+OUT_ROWS = 50_000
 
 
 def _bits(keys: np.ndarray) -> np.ndarray:
@@ -45,82 +46,106 @@ def _proposed(slots: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
     return slots[(keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] & bits == bits
 
 
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's number among the distinct ones, and these."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary.to_numpy()
+
+
+def _word_keys(langs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys from the hashes of languages and words: a phrase is proposed for one language at a time."""
+    return W.mixed(words + langs * _STEP)
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return W.mixed(first * _STEP + second)
+
+
 def filter_of(phrases: DataFrame) -> np.ndarray:
-    """The Bloom filter of the ``key`` column; at most one row per slot reaches the driver."""
-    bit = " | ".join(f"shiftleft(1L, cast(shiftrightunsigned(key, {s}) & 63 as int))" for s in (0, 6, 12))
-    rows = phrases.groupBy(F.expr(f"shiftrightunsigned(key, {64 - SLOT_BITS})").alias("slot")).agg(
-        F.expr(f"bit_or({bit})").alias("bits")).toArrow()
+    """The Bloom filter of ``phrases`` (lang, phrase) of one or two words; at most one row per slot reaches the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang = W.hashes(batch.column(0).cast(pa.large_binary()))
+            parts = pc.split_pattern(batch.column(1).cast(pa.large_string()), " ")
+            keys = _word_keys(lang, W.hashes(pc.list_element(parts, 0).cast(pa.large_binary())))
+            two = pc.equal(pc.list_value_length(parts), 2).to_numpy(zero_copy_only=False)
+            second = W.hashes(pc.list_element(parts.filter(pa.array(two)), 1).cast(pa.large_binary()))
+            keys[two] = _pair_keys(keys[two], _word_keys(lang[two], second))
+            yield pa.record_batch([pa.array((keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)),
+                                   pa.array(_bits(keys).view(np.int64))], names=["slot", "bits"])
+
+    rows = phrases.select("lang", "phrase").mapInArrow(run, "slot long, bits long").groupBy("slot").agg(
+        F.expr("bit_or(bits)").alias("bits")).toArrow()
     slots = np.zeros(1 << SLOT_BITS, np.uint64)
     slots[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return slots
 
 
-def chunk_counts(langs: pa.Array, texts: pa.Array, now: np.ndarray, before: np.ndarray | None,
+def chunk_counts(langs: pa.Array, texts: pa.Array, now: np.ndarray | None, before: np.ndarray | None,
                  longest: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases within reach of the proposals ``now`` that were not within reach of those ``before``.
 
-    The first pass (``before`` is None) also counts every word, and all words of each
-    language in a row of no words.
+    The first pass (``before`` is None) also counts every word, and all words of each language under
+    an empty phrase.
     """
     found = W.split(texts, KINDS)
     if not len(found.word):
         return
     langs = langs.dictionary_encode()
     size = len(found.distinct)
-    term, pairs = pd.factorize(langs.indices.to_numpy()[found.text].astype(np.int64) * size + found.word)
+    term, pairs = _numbered(langs.indices.to_numpy()[found.text].astype(np.int64) * size + found.word)
     lang, word = np.divmod(pairs, size)
-    # Keys depend on the language, as a phrase is proposed for one language at a time.
-    key = W.mixed(W.hashes(found.distinct)[word] + W.hashes(langs.dictionary.cast(pa.large_binary()))[lang] * _STEP)
 
-    def spelled(*terms: np.ndarray) -> pa.Array:
-        parts = [found.distinct.take(pa.array(word[t])) for t in terms]
-        return (pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())) if len(parts) > 1 else parts[0])
-
-    def rows(keys: np.ndarray, n: np.ndarray, *terms: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([
-            langs.dictionary.take(pa.array(lang[terms[0]])).cast(pa.string()), pa.array(np.full(len(n), len(terms), np.int32)),
-            spelled(*terms).cast(pa.binary()).cast(pa.string()), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))],
-            names=["lang", "words", "phrase", "key", "n"])
+    def rows(n: np.ndarray, *terms: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(n), OUT_ROWS):
+            part = [t[start:start + OUT_ROWS] for t in terms]
+            spelled = [found.distinct.take(pa.array(word[t])) for t in part]
+            phrase = pc.binary_join_element_wise(*spelled, pa.scalar(b" ", pa.large_binary())) if len(part) > 1 else spelled[0]
+            yield pa.record_batch([langs.dictionary.take(pa.array(lang[part[0]])).cast(pa.string()),
+                                   phrase.cast(pa.binary()).cast(pa.string()),
+                                   pa.array(n[start:start + OUT_ROWS].astype(np.int64))], names=["lang", "phrase", "n"])
 
     if before is None:
         n = np.bincount(term)
-        yield rows(key, n, np.arange(len(key)))
+        yield from rows(n, np.arange(len(n)))
         total = np.bincount(lang, n, len(langs.dictionary)).astype(np.int64)
-        yield pa.record_batch([langs.dictionary.cast(pa.string()), pa.array(np.zeros(len(total), np.int32)),
-                               pa.array([""] * len(total)), pa.array(np.zeros(len(total), np.int64)), pa.array(total)],
-                              names=["lang", "words", "phrase", "key", "n"])
+        yield pa.record_batch([langs.dictionary.cast(pa.string()), pa.array([""] * len(total)), pa.array(total)],
+                              names=["lang", "phrase", "n"])
+    if longest < 2:
+        return
 
+    key = _word_keys(W.hashes(langs.dictionary.cast(pa.large_binary()))[lang], W.hashes(found.distinct)[word])
     reach, reached = _proposed(now, key), _proposed(before, key)
     at = np.flatnonzero((found.run[1:] == found.run[:-1]) & reach[term[1:]] & reach[term[:-1]])
-    pair, pairs = pd.factorize(term[at] * len(key) + term[at + 1])
+    pair, pairs = _numbered(term[at].astype(np.int64) * len(key) + term[at + 1])
     first, second = np.divmod(pairs, len(key))
-    pair_key = W.mixed(key[first] * _STEP + key[second])
     known = reached[first] & reached[second]
     new = np.flatnonzero(~known)
-    yield rows(pair_key[new], np.bincount(pair, minlength=len(pairs))[new], first[new], second[new])
+    yield from rows(np.bincount(pair, minlength=len(pairs))[new], first[new], second[new])
     if longest < 3:
         return
 
+    pair_key = _pair_keys(key[first], key[second])
     reach, reached = _proposed(now, pair_key), _proposed(before, pair_key) & known
     here = np.flatnonzero(np.diff(at) == 1)
     left, right = pair[here], pair[here + 1]
     kept = reach[left] & reach[right] & ~(reached[left] & reached[right])
-    triple, triples = pd.factorize(left[kept] * len(key) + second[right[kept]])
+    triple, triples = _numbered(left[kept].astype(np.int64) * len(key) + second[right[kept]])
     left, third = np.divmod(triples, len(key))
-    yield rows(W.mixed(pair_key[left] * _STEP + key[third]), np.bincount(triple, minlength=len(triples)),
-               first[left], second[left], third)
+    yield from rows(np.bincount(triple, minlength=len(triples)), first[left], second[left], third)
 
 
-def _count(texts: DataFrame, now: np.ndarray, before: np.ndarray | None, longest: int, least: int) -> DataFrame:
+def _count(texts: DataFrame, now: Broadcast | None, before: Broadcast | None, longest: int, least: int) -> DataFrame:
     """Exact counts over ``texts`` (lang, text) of at least ``least``, and the number of words per language."""
-    shared = texts.sparkSession.sparkContext.broadcast((now, before))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bodies in W.chunks(batches):
-            yield from chunk_counts(rows.column(0).combine_chunks(), bodies, *shared.value, longest)
+        for rows, bodies in W.chunks(batches, size=CHUNK_BYTES):
+            yield from chunk_counts(rows.column(0).combine_chunks(), bodies, now and now.value, before and before.value, longest)
 
-    return materialize(texts.mapInArrow(run, COUNTS).groupBy("lang", "words", "phrase", "key").agg(F.sum("n").alias("n"))
-                       .where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
+    words = F.when(F.col("phrase") == "", 0).otherwise(F.length("phrase") - F.length(F.replace("phrase", F.lit(" "))) + 1)
+    # Chunks are counted already and most phrases are rare, so counting again before the exchange would only take memory.
+    counts = texts.mapInArrow(run, "lang string, phrase string, n long").repartition("lang", "phrase")
+    return materialize(counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == "")).withColumn("words", words), "phrase-counts")
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = 10, sample: float = 0.125) -> DataFrame:
@@ -130,17 +155,19 @@ def frequent_phrases(documents: DataFrame, min_count: int = 10, sample: float =
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                              F.col("text").cast("string").alias("text"))
-    everything = np.full(1 << SLOT_BITS, ~np.uint64(0))
     # Half of what a phrase at the limit would have in the sample, but more than a chance meeting.
-    least = max(2, int(min_count * sample / 2))
-    now = filter_of(_count(texts.sample(sample, seed=1), everything, None, 2, least).where("words > 0"))
-    before, counted = None, []
+    least, sampled = max(2, int(min_count * sample / 2)), texts.sample(sample, seed=1)
+    send = documents.sparkSession.sparkContext.broadcast
+    words = filter_of(_count(sampled, None, None, 1, least).where("words = 1"))
+    now = words | filter_of(_count(sampled, send(words), send(np.zeros_like(words)), 2, least).where("words = 2"))
+    # Workers keep the filter of one pass for the next.
+    shared, before, counted = send(now), None, []
     while True:
-        counted.append(_count(texts, now, before, 3, min_count))
+        counted.append(_count(texts, shared, before, 3, min_count))
         grown = now | filter_of(counted[-1].where("words in (1, 2)"))
         if np.array_equal(grown, now):
             break
-        before, now = now, grown
+        before, now, shared = shared, grown, send(grown)
     found = counted[0]
     for more in counted[1:]:
         found = found.unionByName(more)
