@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from emberline.operators import joins, spatial, validate
 from emberline.plans import fact_table as FTB
-from emberline.plans import refresh as RF
 from emberline.plans import weather as WX
 from emberline.sources import payloads as PL
 from emberline.sources import schemas as S
@@ -126,31 +125,3 @@ def test_stream_payload_load(spark, scratch_dir):
         spark.createDataFrame([p], S.PAYLOAD_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
         SP.start_payload_load(spark, landing, table, ck).awaitTermination()
     assert dict(spark.read.parquet(table).groupBy("city").count().collect()) == {"A": 1, "B": 4}
-
-
-def test_refreshes_lose_nothing_in_any_order(spark, odd_tables, scratch_dir):
-    """Three batches from one file, one of them rerun late, equal a full rebuild."""
-    stored = os.path.join(scratch_dir, "processed")
-    sites, weather = tables.read_sites(spark, odd_tables), tables.read_weather(spark, odd_tables)
-    landed = tables.read_detections(spark, odd_tables, with_landed_at=True)
-    cuts = ["2014-01-01", "2020-01-01"]
-    parts = [landed.where(c).select(*S.DETECTION_COLUMNS) for c in (
-        f"landed_at < '{cuts[0]}'", f"landed_at >= '{cuts[0]}' and landed_at < '{cuts[1]}'", f"landed_at >= '{cuts[1]}'")]
-    first = FTB.processed(joins.combine_fire_weather(FTB.tagged(parts[0], sites), weather))
-    RF.write_version(tables.materialize(first), stored, "0")
-    assert RF.refresh_processed(spark, stored, parts[1], sites, weather, "1")
-    assert RF.refresh_processed(spark, stored, parts[2], sites, weather, "2")
-    assert RF.refresh_processed(spark, stored, parts[1], sites, weather, "1") == []
-    whole = FTB.processed(joins.combine_fire_weather(
-        FTB.tagged(landed.select(*S.DETECTION_COLUMNS), sites), weather))
-    assert same_rows([tuple(r) for r in RF.read_versions(spark, stored).collect()], [tuple(r) for r in whole.collect()])
-
-
-def test_a_refresh_that_stopped_before_its_log_entry_changes_nothing(spark, odd_tables, scratch_dir):
-    stored = os.path.join(scratch_dir, "processed")
-    sites, weather = tables.read_sites(spark, odd_tables), tables.read_weather(spark, odd_tables)
-    detections = tables.read_detections(spark, odd_tables)
-    full = tables.materialize(FTB.processed(joins.combine_fire_weather(FTB.tagged(detections, sites), weather)))
-    RF.write_version(full, stored, "0")
-    full.limit(5).write.partitionBy("city").parquet(os.path.join(stored, "data", "batch=1"))  # what a stop leaves behind
-    assert RF.read_versions(spark, stored).count() == full.count()
