@@ -10,7 +10,9 @@ pipeline, the scored test rows and one row per reported metric.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +27,7 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.ml import boosting
 from emberline.ml import features as FS
 from emberline.ml import metrics as M
 from emberline.ml import prepare as PR
@@ -109,8 +112,6 @@ def _tuned(estimator, grid_values: dict, train: DataFrame, folds: int, paralleli
     Grid points are fitted side by side from plain threads.  Each has local properties of its
     own, so no fit can clear another's execution id.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     builder = ParamGridBuilder()
     for name, values in grid_values.items():
         builder = builder.addGrid(estimator.getParam(name), values)
@@ -297,65 +298,37 @@ def log_forest_brightness(processed: DataFrame, cols=FS.REG13, target: str = "br
 
 
 def boosted_confidence(processed: DataFrame, cols=FS.BOOST19, required=FS.BOOST20, target: str = "confidence",
-                       seed: int = 42, max_iter: int = 500, checkpoint_interval: int = 10,
+                       seed: int = 42, max_iter: int = 500, save_every: int = 25,
                        model_dir: str | None = None) -> TrainResult:
     """Boosted regression of confidence, on raw and on min-max scaled features.
 
-    Long boosting runs checkpoint their intermediate state every
-    ``checkpoint_interval`` rounds, so a lost executor does not replay them all.
-    With ``model_dir``, each finished run's pipeline is saved there under a name made of its
-    settings and a fingerprint of the training rows.  A rerun on the same rows loads it, so a
-    stopped job resumes after the last finished run; other rows or settings train anew.
+    Every ``save_every`` rounds the trees so far are saved.  With ``model_dir``, they lie there under a
+    name made of the settings and a fingerprint of the training rows: a job that stopped at any
+    round goes on from its last save, and a finished one is loaded.  Other rows or settings train anew.
     The two runs are independent and train concurrently.
     """
-    import hashlib
-    import os
-    from concurrent.futures import ThreadPoolExecutor
-
     base = PR.complete_rows(processed.select("city", "date", *required, target), list(required) + [target])
     base = base.select("city", "date", *[F.col(c).cast("double") for c in cols],
                        F.col(target).cast("double").alias("label"))
     train, test = _split(base, (0.8, 0.2), seed)
-    tables.work_dir(processed.sparkSession)
-
-    def booster(features_col: str):
-        return GBTRegressor(featuresCol=features_col, labelCol="label", maxIter=max_iter, maxDepth=6,
-                            stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed,
-                            checkpointInterval=checkpoint_interval)
-
-    runs = {
-        "raw": [PR.assembler(list(cols)), booster("features")],
-        "scaled": [PR.assembler(list(cols), "raw_features"),
-                   MinMaxScaler(inputCol="raw_features", outputCol="features"), booster("features")],
-    }
-
     spark = processed.sparkSession
+    runs = {"raw": [PR.assembler(list(cols))],
+            "scaled": [PR.assembler(list(cols), "raw_features"), MinMaxScaler(inputCol="raw_features", outputCol="features")]}
     rows_hash = F.xxhash64(*train.columns)
     content = train.agg(F.count("*"), F.bit_xor(rows_hash), F.sum(rows_hash % 1_000_003)).first()
-    settings = (list(cols), list(required), target, seed, max_iter, *content)
-    name = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
-    log = os.path.join(model_dir, "finished") if model_dir else None
-    if log:  # an empty entry, so that the log can be read before any run has finished
-        spark.createDataFrame([], "name string, path string").write.mode("append").parquet(log)
-        finished = {r["name"]: r["path"] for r in spark.read.schema("name string, path string").parquet(log).where(
-            F.col("name").startswith(name)).collect()}
+    name = hashlib.sha256(repr((list(cols), list(required), target, seed, *content)).encode()).hexdigest()[:16]
 
     def fit(run: str) -> PipelineModel:
-        key = f"{name}-{run}"
-        if log and key in finished:
-            return PipelineModel.load(finished[key])
-        model = Pipeline(stages=runs[run]).fit(train)
-        if log:  # logged only once it is saved whole
-            path = os.path.join(model_dir, f"{key}-{uuid.uuid4().hex[:8]}")
-            model.save(path)
-            spark.createDataFrame([(key, path)], "name string, path string").coalesce(1).write.mode("append").parquet(log)
-        return model
+        prepare = Pipeline(stages=runs[run]).fit(train)
+        rows = tables.materialize(prepare.transform(train).select("features", "label"), "boosting-rows")
+        state = os.path.join(model_dir, f"{name}-{run}") if model_dir else tables.new_work_path(spark, "boosting")
+        return PipelineModel([*prepare.stages, boosting.boost(rows, state, max_iter, seed=seed, save_every=save_every)])
 
     with ThreadPoolExecutor(max_workers=len(runs)) as pool:
         models = dict(zip(runs, pool.map(fit, list(runs))))
     rows = []
     for run, model in models.items():
-        reg = M.regression_values(model.transform(test))
+        reg = M.regression_values(model.transform(test), "label", "prediction")
         rows += [(run, "rmse", reg["rmse"]), (run, "r2", reg["r2"])]
     return TrainResult(models["raw"], test, rows, extras={"models": models})
 

@@ -9,8 +9,10 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from emberline.ml import boosting
 from emberline.ml import features as FS
 from emberline.ml import models as MD
 from emberline.ml import prepare as PR
@@ -131,17 +133,42 @@ def test_test_predictions_table(spark, planted, scratch_dir):
     assert back.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
 
 
-def test_boosting_loads_finished_runs_but_never_those_of_other_rows(spark, planted, scratch_dir):
-    def models():
-        return {p for p in os.listdir(scratch_dir) if p != "finished"}
+def test_boosting_loads_finished_runs_but_never_those_of_other_rows(planted, scratch_dir):
+    def saved():
+        return {os.path.join(run, p) for run in os.listdir(scratch_dir) for p in os.listdir(os.path.join(scratch_dir, run)) if p != "saved"}
 
     first = MD.boosted_confidence(planted, max_iter=2, model_dir=scratch_dir).metrics
-    trained = models()
+    trained = saved()
     assert len(trained) == 2 and {(run, metric) for run, metric, _ in first} == {
         (run, metric) for run in ("raw", "scaled") for metric in ("rmse", "r2")}
-    assert MD.boosted_confidence(planted, max_iter=2, model_dir=scratch_dir).metrics == first and models() == trained
+    assert MD.boosted_confidence(planted, max_iter=2, model_dir=scratch_dir).metrics == first and saved() == trained
     MD.boosted_confidence(planted.withColumn("confidence", F.lit(5)), max_iter=2, model_dir=scratch_dir)
-    assert len(models()) == 4
+    assert len(saved()) == 4
+
+
+def test_boosting_goes_on_after_a_stop(spark, scratch_dir, monkeypatch):
+    """A run stopped in round 6 goes on from round 4 and ends with the model of a run without a stop."""
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.range(600).selectExpr(
+        "id % 29 as a", "id % 7 as b", "cast((id % 29) * (id % 7) as double) as label")).select("features", "label").coalesce(1)
+    whole = boosting.boost(rows, os.path.join(scratch_dir, "whole"), rounds=7, depth=3, step=0.3, save_every=2)
+
+    fit, fitted = boosting.RandomForestRegressor.fit, []
+
+    def stopping(self, *args):
+        fitted.append(self.getSeed() - 42)
+        if len(fitted) == 6:
+            raise KeyboardInterrupt
+        return fit(self, *args)
+
+    monkeypatch.setattr(boosting.RandomForestRegressor, "fit", stopping)
+    state = os.path.join(scratch_dir, "stopped")
+    with pytest.raises(KeyboardInterrupt):
+        boosting.boost(rows, state, rounds=7, depth=3, step=0.3, save_every=2)
+    resumed = boosting.boost(rows, state, rounds=7, depth=3, step=0.3, save_every=2)
+    assert fitted == [0, 1, 2, 3, 4, 5, 4, 5, 6]
+    assert resumed.toDebugString.split("\n", 1)[1] == whole.toDebugString.split("\n", 1)[1]
+    errors = [model.transform(rows).selectExpr("avg(pow(label - prediction, 2))").first()[0] for model in (whole, resumed)]
+    assert errors[0] == errors[1] < 0.2 * rows.selectExpr("var_pop(label)").first()[0]
 
 
 def test_other_classifiers_find_the_planted_signal(planted):
