@@ -242,5 +242,4 @@ def forest_importance(spark, root):
 
 
 def common_top_features(spark, root, k: int = 10):
-    p = processed(spark, root)
-    return SEL.common_top_features(SEL.top_correlated_features(p, k), SEL.pca_importance(p), k)
+    return SEL.common_top_features(processed(spark, root), k)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import random
 
@@ -17,6 +18,7 @@ from emberline.ml import features as FS
 from emberline.ml import models as MD
 from emberline.ml import prepare as PR
 from emberline.ml import selection as SEL
+from emberline.operators.moments import column_moments
 from emberline.sources import schemas as S
 
 
@@ -84,6 +86,29 @@ def test_pca_importance_matches_numpy(spark, planted):
         assert got[c] == pytest.approx(e, rel=1e-6)
 
 
+def test_moments_equal_numpy_for_any_partitions(spark):
+    """Large offsets, missing values and a constant column; more partitions than rows leave some empty."""
+    rng = random.Random(6)
+    rows = [(1e6 + rng.random(), rng.choice([None, math.nan, 2.5, -1.0]), rng.random() < 0.3, 7) for _ in range(300)]
+    df, columns = spark.createDataFrame(rows, "a double, b double, c boolean, d int"), ["a", "b", "c", "d"]
+    x = np.array([[0.0 if v is None or v != v else float(v) for v in r] for r in rows])
+    for parts in (1, 7, 400):
+        found = column_moments(df.repartition(parts), columns)
+        assert found.n == 300 and np.allclose(found.covariance(), np.cov(x, rowvar=False), rtol=1e-7, atol=1e-9)
+        r = found.correlations(0)
+        assert np.allclose(r[:3], np.corrcoef(x[:, :3], rowvar=False)[0], atol=1e-9) and math.isnan(r[3])
+    assert column_moments(df.limit(0), columns).n == 0
+
+
+def test_features_in_both_rankings_come_from_one_pass(spark, planted):
+    both = SEL.common_top_features(planted, 5).collect()
+    correlated = {r.feature: r.rank for r in SEL.top_correlated_features(planted, 5).collect()}
+    loaded = SEL.top_ranked(SEL.pca_importance(planted), "importance", 5, absolute=False)
+    loaded = {r.feature: r["rank"] for r in loaded.collect()}
+    assert {r.feature: (r.correlation_rank, r.pca_rank) for r in both} == {
+        f: (correlated[f], loaded[f]) for f in correlated.keys() & loaded.keys()}
+
+
 def test_forest_importances_sum_to_100(spark, planted):
     got = SEL.forest_importance(planted).collect()
     assert len(got) == len(FS.WEATHER28)
