@@ -125,7 +125,7 @@ def mix(documents: DataFrame, weights=None, block_words: int = 16, shard_words:
         "source_no int, shard int, words long, whole int, rest long, start long")) if plan else None
     if quotas is None:
         return sizes.selectExpr("doc_id", "size", "0L source_size", "0D target", "0L taken", "0 copies",
-                                "cast(array() as array<struct<from: bigint, to: bigint>>) parts")
+                                "cast(array() as array<struct<from: bigint, to: bigint>>) parts", "digest")
 
     # Documents of a shard lie end to end, in seeded order; [begin, begin + size) is a document's place.
     ordered = Window.partitionBy("source_no", "shard").orderBy(

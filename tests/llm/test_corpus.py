@@ -288,3 +288,9 @@ def test_vectors_with_gaps_take_no_part(spark):
     assert [tuple(r) for r in top_k.quantized(rows).collect()] == [(1, [512.0, -1.0])]
     none = top_k.quantized(rows.limit(0))
     assert top_k.top_k(none, none).isEmpty()
+
+
+def test_stages_after_one_that_keeps_nothing(spark, nothing):
+    """A classifier may reject every document; the stages behind it then return empty tables."""
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        assert stage(spark, nothing, "").isEmpty(), name
