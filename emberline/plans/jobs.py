@@ -216,6 +216,10 @@ def fire_year_anomalies(spark, root):
     return R.fire_year_anomalies(facts(spark, root), tables.read_weather(spark, root))
 
 
+def weather_before_fires(spark, root, days: int = 30):
+    return R.weather_before_fires(fire_episodes(spark, root), tables.read_weather(spark, root), days)
+
+
 def fire_climate_trend(spark, root):
     return R.fire_climate_trend(facts(spark, root))
 

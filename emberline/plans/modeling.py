@@ -243,3 +243,9 @@ def forest_importance(spark, root):
 
 def common_top_features(spark, root, k: int = 10):
     return SEL.common_top_features(processed(spark, root), k)
+
+
+def leaking_features(spark, root):
+    """How far each number in the fact table gives the fire label away by itself."""
+    rows = processed(spark, root)
+    return M.auc_by_feature(rows, [c for c, kind in rows.dtypes if kind in ("double", "int")], "in_modis")

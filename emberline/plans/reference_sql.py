@@ -9,6 +9,8 @@ independent check of the Spark results on small tables.
 
 from __future__ import annotations
 
+from emberline.sources import schemas as S
+
 _MEASURES = (
     "weather_code, temperature_2m_max, temperature_2m_min, temperature_2m_mean, "
     "apparent_temperature_max, apparent_temperature_min, apparent_temperature_mean, "
@@ -316,6 +318,19 @@ SELECT city, date, prev_date, date_diff,
 FROM h
 """
 
+WEATHER_BEFORE_FIRES_SQL = f"""
+WITH outbreaks AS (SELECT city, group_id, min(date) AS outbreak FROM ({FIRE_EPISODES_SQL}) GROUP BY ALL),
+w AS (SELECT city, CAST(date AT TIME ZONE 'UTC' AS DATE) AS day, avg(temperature_2m_mean) AS t, avg(precipitation_sum) AS p,
+             avg(shortwave_radiation_sum) / nullif(avg(et0_fao_evapotranspiration), 0) AS d, avg(wind_speed_10m_max) AS v
+      FROM (SELECT DISTINCT * FROM weather) GROUP BY ALL),
+a AS (SELECT city, day, t - avg(t) OVER m AS t, p - avg(p) OVER m AS p, d - avg(d) OVER m AS d, v - avg(v) OVER m AS v
+      FROM w WINDOW m AS (PARTITION BY city, month(day)))
+SELECT CAST(n.range AS INTEGER) AS days_before, count(a.day) AS n_outbreaks, avg(t) AS temperature_anomaly,
+       avg(p) AS precipitation_anomaly, avg(d) AS dryness_anomaly, avg(v) AS wind_anomaly
+FROM range(31) n LEFT JOIN outbreaks o ON true LEFT JOIN a ON a.city = o.city AND a.day = o.outbreak - CAST(n.range AS INTEGER)
+GROUP BY ALL
+"""
+
 CLASS_BALANCE_SQL = FACT_TABLE_CTE + """
 SELECT count(*) FILTER (WHERE in_modis) AS n_positive, count(*) FILTER (WHERE NOT in_modis) AS n_negative,
        CAST(count(*) FILTER (WHERE in_modis) AS DOUBLE)
@@ -479,3 +494,14 @@ SELECT CAST(year(day) AS INTEGER) AS year, avg(t) AS avg_temperature, avg(p) AS
        count(*) AS n_city_days
 FROM d GROUP BY 1
 """
+
+_NUMBERS = [f.name for f in S.processed_schema() if f.dataType.typeName() in ("double", "integer")]
+LEAKING_FEATURES_SQL = FACT_TABLE_CTE + ", known AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, in_modis, round(CAST({c} AS DOUBLE), 6) AS value FROM processed" for c in _NUMBERS) + """),
+counts AS (SELECT feature, value, count(*) FILTER (in_modis) AS fire, count(*) FILTER (NOT in_modis) AS other
+           FROM known WHERE value IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, sum(other) OVER (PARTITION BY feature ORDER BY value) - other / 2.0 AS beaten FROM counts)
+SELECT feature, CAST(sum(fire) AS BIGINT) AS n_fire, CAST(sum(other) AS BIGINT) AS n_other,
+       CAST(sum(fire * beaten) AS DOUBLE) / nullif(CAST(sum(fire) AS DOUBLE) * CAST(sum(other) AS DOUBLE), 0) AS auc
+FROM ranked GROUP BY feature
+"""

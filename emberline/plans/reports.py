@@ -207,23 +207,38 @@ def yearly_climate_by_day(weather: DataFrame) -> DataFrame:
         F.count("*").alias("n_city_days"))
 
 
-def fire_year_anomalies(processed: DataFrame, weather: DataFrame) -> DataFrame:
-    """How far each site's year departs from normal in fire days, temperature, precipitation and dryness.
+# What makes a day unusual: each value is a measure, or the first of two measures divided by the second.
+WEATHER_VALUES = {
+    "temperature": ["temperature_2m_mean"],
+    "precipitation": ["precipitation_sum"],
+    "dryness": ["shortwave_radiation_sum", "et0_fao_evapotranspiration"],
+    "wind": ["wind_speed_10m_max"],
+}
+
+
+def weather_departures(weather: DataFrame, values: list[str]) -> DataFrame:
+    """Per city and day, how far some of ``WEATHER_VALUES`` lie from normal.
 
     A day's normal is the city's mean over all days of the same calendar month; a day with several
-    distinct weather rows counts once, with their mean.  A year's fire days are compared with the
-    city's mean over its years with weather.
+    distinct weather rows counts once, with their mean.
     """
-    measures = ["temperature_2m_mean", "precipitation_sum", "shortwave_radiation_sum", "et0_fao_evapotranspiration"]
+    measures = [m for v in values for m in WEATHER_VALUES[v]]
     days = (weather.withColumn("day", P.utc_day("date")).where(F.col("day").isNotNull()).distinct()
-            .groupBy("city", "day").agg(*[F.avg(c).alias(c) for c in measures])
-            .select("city", "day", F.col("temperature_2m_mean").alias("temperature"),
-                    F.col("precipitation_sum").alias("precipitation"),
-                    F.try_divide("shortwave_radiation_sum", "et0_fao_evapotranspiration").alias("dryness")))
-    values = ["temperature", "precipitation", "dryness"]
+            .groupBy("city", "day").agg(*[F.avg(c).alias(c) for c in measures]))
     month = Window.partitionBy("city", F.month("day"))
-    years = (days.withColumns({c: F.col(c) - F.avg(c).over(month) for c in values})
-             .groupBy("city", F.year("day").alias("year"))
+    found = {v: F.col(m[0]) if len(m) == 1 else F.try_divide(*m) for v, m in ((v, WEATHER_VALUES[v]) for v in values)}
+    return days.select("city", "day", *[c.alias(v) for v, c in found.items()]).withColumns(
+        {v: F.col(v) - F.avg(v).over(month) for v in values})
+
+
+def fire_year_anomalies(processed: DataFrame, weather: DataFrame) -> DataFrame:
+    """How far each site's year departs from normal in fire days, temperature, precipitation and dryness.
+
+    Weather departs as in ``weather_departures``.  A year's fire days are compared with the city's
+    mean over its years with weather.
+    """
+    values = ["temperature", "precipitation", "dryness"]
+    years = (weather_departures(weather, values).groupBy("city", F.year("day").alias("year"))
              .agg(*[F.round(F.avg(c), 6).alias(f"{c}_anomaly") for c in values]))
     fires = fire_rows(processed).groupBy("city", F.year("date").alias("year")).agg(
         F.count_distinct("date").alias("fire_days"))
@@ -233,6 +248,21 @@ def fire_year_anomalies(processed: DataFrame, weather: DataFrame) -> DataFrame:
         *[f"{c}_anomaly" for c in values])
 
 
+def weather_before_fires(episodes: DataFrame, weather: DataFrame, days: int = 30) -> DataFrame:
+    """Mean departure of the weather from normal on each of the ``days`` days before fires break out.
+
+    ``episodes`` has the fire days of each episode (city, date, group_id); an outbreak is an episode's
+    first day.  Every outbreak weighs the same, and one without weather on a day is left out of that day.
+    """
+    outbreaks = episodes.groupBy("city", "group_id").agg(F.min("date").alias("outbreak"))
+    before = outbreaks.select("city", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("days_before"), "outbreak").select(
+        "city", "days_before", F.date_sub("outbreak", F.col("days_before")).alias("day"))
+    means = before.join(weather_departures(weather, list(WEATHER_VALUES)), ["city", "day"]).groupBy("days_before").agg(
+        F.count("*").alias("n_outbreaks"), *[F.avg(c).alias(f"{c}_anomaly") for c in WEATHER_VALUES])
+    every = weather.sparkSession.range(days + 1).select(F.col("id").cast("int").alias("days_before"))
+    return every.join(means, "days_before", "left").na.fill(0, ["n_outbreaks"])
+
+
 def fire_climate_trend(processed: DataFrame) -> DataFrame:
     """Fire days and climate per year in one aggregation (fire-free years give 0 days)."""
     dated = _year(processed.where(F.col("date").isNotNull()))

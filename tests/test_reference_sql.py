@@ -44,6 +44,8 @@ CASES = {
     "drought_index": (jobs.drought_index, RS.DROUGHT_INDEX_SQL),
     "largest_daily_extent": (jobs.largest_daily_extent, RS.LARGEST_DAILY_EXTENT_SQL),
     "fire_episodes": (jobs.fire_episodes, RS.FIRE_EPISODES_SQL),
+    "weather_before_fires": (jobs.weather_before_fires, RS.WEATHER_BEFORE_FIRES_SQL),
+    "leaking_features": (modeling.leaking_features, RS.LEAKING_FEATURES_SQL),
     "class_balance": (jobs.class_balance, RS.CLASS_BALANCE_SQL),
     "frp_skewness": (jobs.frp_skewness, RS.FRP_SKEWNESS_SQL),
     "frp_histogram": (jobs.frp_histogram, RS.FRP_HISTOGRAM_SQL),
