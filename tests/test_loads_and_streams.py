@@ -1,4 +1,4 @@
-"""Weather payload loads, streaming jobs and the incremental refresh on small built inputs."""
+"""Weather payload loads, and streaming jobs on small built inputs."""
 
 from __future__ import annotations
 
@@ -6,14 +6,10 @@ import datetime as dt
 import math
 import os
 
-from pyspark.sql import functions as F
-
-from emberline.operators import joins, spatial, validate
-from emberline.plans import fact_table as FTB
+from emberline.operators import spatial, validate
 from emberline.plans import weather as WX
 from emberline.sources import payloads as PL
 from emberline.sources import schemas as S
-from emberline.sources import tables
 from emberline.streaming import detections as SD
 from emberline.streaming import payloads as SP
 
