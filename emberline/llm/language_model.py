@@ -4,7 +4,8 @@ Two word bigram models are matched: one vocabulary, which holds every word of bo
 one smoothing, and background counts scaled to the size of the target corpus.  They differ
 only in the text they saw.  A document's score is the mean over its words of the target
 model's loss less the background model's loss: the lower, the more the document reads like
-the target.
+the target.  A document that a model was counted from is scored as if it had been left out of
+that model, so the score tells likeness, not membership.
 
 The counts of words, contexts and bigrams form one table that grows with the corpora and is
 never held in one place.  Texts are read in chunks.  A chunk asks for each of its n-grams once,
@@ -85,19 +86,34 @@ class Chunk:
             np.bincount(self.word, weight, self.words), np.bincount(self.context, weight, self.words + 1),
             np.bincount(self.pair, weight, len(self.pair_word))]).astype(np.int64)[self.order]
 
-    def losses(self, counts: np.ndarray, total: float, vocabulary: int, scale: float, prior_weight: float) -> np.ndarray:
+    def own_counts(self) -> tuple[np.ndarray, ...]:
+        """For each word of the texts: how often its text holds that word, its context and its bigram."""
+        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+        def within(grams: np.ndarray, distinct: int) -> np.ndarray:
+            place = pa.array(owner * distinct + grams).dictionary_encode().indices.to_numpy()
+            return np.bincount(place)[place] if len(place) else place
+
+        return (within(self.word, self.words), within(self.context, self.words + 1), within(self.pair, len(self.pair_word)))
+
+    def losses(self, counts: np.ndarray, total: float, vocabulary: int, scale: float, prior_weight: float,
+               own: tuple[np.ndarray, ...], inside: np.ndarray) -> np.ndarray:
         """Mean -log P(word | context) of each text, by a model with these ``counts`` of ``keys``.
 
         Each context is smoothed towards the words' overall shares.  Words of neither corpus
-        share one place in the vocabulary.
+        share one place in the vocabulary.  The texts marked by ``inside`` are part of the
+        model: their ``own_counts`` are taken from it before it judges them.
         """
-        n = np.empty(len(counts))
-        n[self.order] = counts * scale
-        words, contexts, pairs = np.split(n, [self.words, 2 * self.words + 1])
-        prior = (words + 1) / (total * scale + vocabulary + 1)
-        loss = -np.log((pairs + prior_weight * prior[self.pair_word]) / (contexts[self.pair_context] + prior_weight))
+        n = np.empty(len(counts), np.int64)
+        n[self.order] = counts
+        left_out = np.repeat(inside, self.sizes)
+        words, contexts, pairs = ((seen[gram] - mine * left_out) * scale for seen, gram, mine in zip(
+            np.split(n, [self.words, 2 * self.words + 1]), (self.word, self.context, self.pair), own))
+        rest = np.repeat((total - self.sizes * inside) * scale, self.sizes)
+        prior = (words + 1) / (rest + vocabulary + 1)
+        loss = -np.log((pairs + prior_weight * prior) / (contexts + prior_weight))
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        return np.bincount(owner, loss[self.pair], len(self.sizes)) / np.maximum(self.sizes, 1)
+        return np.bincount(owner, loss, len(self.sizes)) / np.maximum(self.sizes, 1)
 
 
 def cross_entropy_difference(documents: DataFrame, target: DataFrame, background: DataFrame,
@@ -121,7 +137,8 @@ def score_marked(texts: DataFrame, prior_weight: float = 50.0) -> DataFrame:
     """``cross_entropy_difference`` over one table, read once.
 
     ``texts`` has doc_id, text and three flags: ``scored`` (the row is returned), ``in_target`` and
-    ``in_background`` (the text counts towards that model).
+    ``in_background`` (the text counts towards that model).  A scored text is left out of the models that
+    hold it; further copies of it are texts of their own and stay in.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, marks, held, size = [], [], [], 0
@@ -205,8 +222,9 @@ def score_marked(texts: DataFrame, prior_weight: float = 50.0) -> DataFrame:
                 parts = sorted(batch.column(6)[row].as_py() or (), key=lambda p: p["range"])
                 near, far = (np.concatenate([*(expand(p[c]) for p in parts), np.empty(0, np.int64)]) for c in ("near", "far"))
                 some, empty = marks & _SCORED > 0, grams.sizes == 0
-                a = grams.losses(near, near_words, vocabulary, 1.0, prior_weight)
-                b = grams.losses(far, far_words, vocabulary, scale, prior_weight)
+                own = grams.own_counts()
+                a = grams.losses(near, near_words, vocabulary, 1.0, prior_weight, own, marks & _TARGET > 0)
+                b = grams.losses(far, far_words, vocabulary, scale, prior_weight, own, marks & _BACKGROUND > 0)
                 ids = pa.array(batch.column(0)[row].as_py(), pa.int64())
                 yield pa.record_batch([ids, pa.array(grams.sizes), pa.array(a, mask=empty), pa.array(b, mask=empty)],
                                       names=["doc_id", "n_words", "target_loss", "background_loss"]).filter(pa.array(some))

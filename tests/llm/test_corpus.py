@@ -193,6 +193,21 @@ def test_losses_are_those_of_a_plain_model_over_all_words(documents):
         assert (r.target_loss, r.background_loss) == (pytest.approx(want[r.doc_id][0]), pytest.approx(want[r.doc_id][1]))
 
 
+def test_texts_are_left_out_of_the_models_that_hold_them(documents):
+    rows = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
+    marked = documents.select("doc_id", "text", F.lit(True).alias("scored"), (F.col("doc_id") % 3 == 0).alias("in_target"),
+                              F.lit(True).alias("in_background"))
+    vocabulary = len({w for _, t in rows for w in t.lower().split()})
+    total = {near: sum(len(t.split()) for d, t in rows if not near or d % 3 == 0) for near in (True, False)}
+    scale = total[True] / total[False]
+    for r in language_model.score_marked(marked, 5.0).where("doc_id % 4 < 2").collect():
+        text = dict(rows)[r.doc_id]
+        for near, loss in ((True, r.target_loss), (False, r.background_loss)):
+            rest = [t for d, t in rows if d != r.doc_id and (not near or d % 3 == 0)]
+            as_many = sum(len(t.split()) for t in rest) * (1.0 if near else scale)
+            assert loss == pytest.approx(plain_losses([text], rest, as_many, vocabulary, 5.0)[0])
+
+
 def test_rare_words_tell_documents_apart(spark):
     # Made-up corpora: thousands of common words in both, and rare ones that only one of them has.
     common = " ".join(f"common{k} common{k}" for k in range(2500))

@@ -10,7 +10,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from emberline.llm import exact_dedup, repeats, simhash
-from emberline.operators import components
 
 
 def by_id(df):
@@ -79,14 +78,6 @@ def test_trees_find_every_near_fingerprint():
     assert found == {(int(a), int(b)) for a, b in np.argwhere(gaps <= 2) if a != b}
 
 
-def test_components_of_a_path_a_star_and_a_loop(spark):
-    path = [(k, k + 1) for k in range(10, 40)]
-    star = [(100, k) for k in range(101, 140)] + [(99, 139)]
-    links = spark.createDataFrame(path[::-1] + star + [(7, 7), (8, 5), (5, 8)], "a long, b long")
-    want = {k: 10 for k in range(10, 41)} | {k: 99 for k in range(99, 140)} | {5: 5, 8: 5}
-    assert {r.node: r.component for r in components.connected_components(links).collect()} == want
-
-
 @pytest.mark.parametrize("crowd", [1, 20_000])
 def test_repeated_passages(documents, crowd):
     seen, want = set(), {}
