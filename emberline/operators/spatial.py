@@ -75,3 +75,16 @@ def tag_sites(
         & F.col(lon).between(F.col("_lon_lo"), F.col("_lon_hi"))
     )
     return joined.select(*[F.col(c_) for c_ in detections.columns], F.col("city"))
+
+
+def outside_sites(detections: DataFrame, sites: DataFrame, cell: float = DEFAULT_CELL_DEGREES,
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Detections that lie in no site's box, by the rule of :func:`tag_sites`; NULL coordinates lie in none."""
+    cells = site_cells(sites, cell)
+    if cells.count() <= broadcast_rows:
+        cells = F.broadcast(cells)
+    c = F.lit(float(cell))
+    return detections.join(
+        cells, (F.floor(F.col("latitude") / c) == F.col("_cell_lat")) & (F.floor(F.col("longitude") / c) == F.col("_cell_lon"))
+        & F.col("latitude").between(F.col("_lat_lo"), F.col("_lat_hi"))
+        & F.col("longitude").between(F.col("_lon_lo"), F.col("_lon_hi")), "left_anti")

@@ -8,12 +8,14 @@ lazy DataFrame.  Jobs that also persist their result have a ``write_*`` or
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators import clusters
+from emberline.operators import clusters, coverage
 from emberline.operators import episodes as EP
-from emberline.operators import stats, validate
+from emberline.operators import spatial, stats, summaries, validate
 from emberline.plans import fact_table as FTB
 from emberline.plans import reports as R
 from emberline.plans import weather as WX
@@ -262,6 +264,23 @@ def fire_clusters(spark, root):
     return clusters.fire_summary(tables.materialize(clusters.with_fire(valid), "detections-by-fire"))
 
 
+def propose_sites(spark, root, k: int = 10):
+    """The places most worth adding as sites: those with the most detections that no site covers yet."""
+    return coverage.propose_sites(spatial.outside_sites(validate_detections(spark, root), tables.read_sites(spark, root)), k)
+
+
+# April to October of every year, and all years together.
+DRYNESS_PERIODS = [*((dt.date(y, 4, 1), dt.date(y, 10, 31)) for y in range(2006, 2024)),
+                   (dt.date(2006, 1, 1), dt.date(2023, 12, 31))]
+
+
+def dryness_by_period(spark, root, periods=DRYNESS_PERIODS):
+    """Median dryness of each site over runs of months, from monthly summaries that are stored once."""
+    stored = tables.materialize(
+        summaries.monthly_summary(facts(spark, root), "city", "new_dryness_index"), "monthly-dryness")
+    return summaries.period_medians(stored, "city", periods)
+
+
 # Episodes.
 
 def fire_episodes(spark, root, max_gap: int = 1):
