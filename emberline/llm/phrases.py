@@ -28,7 +28,7 @@ from emberline.sources.tables import materialize
 SLOT_BITS = 21  # the filter has 2 ** 21 slots of 64 bits: 16 MB
 KINDS = W.byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-CHUNK_BYTES = 4 << 20  # a chunk's arrays take about twenty times its text
+CHUNK_BYTES = 2 << 20  # a chunk's arrays take about forty times its text
 OUT_ROWS = 50_000
 
 

@@ -71,14 +71,13 @@ def chunks(batches: Iterator[pa.RecordBatch], text: int = 1,
         return rows.drop_columns(rows.column_names[text]), texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
 
     for batch in batches:
-        bodies = batch.column(text).cast(pa.large_binary()).fill_null(b"")
-        batch = batch.set_column(text, "text", bodies)
-        total = np.cumsum(pa.compute.binary_length(bodies).to_numpy())
+        total = np.cumsum(pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(), dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             done = total[start - 1] if start else 0
             stop = min(batch.num_rows, int(np.searchsorted(total, done + size - held_size, "left")) + 1)
-            held.append(batch.slice(start, stop - start))
+            part = batch.slice(start, stop - start)
+            held.append(part.set_column(text, "text", part.column(text).cast(pa.large_binary()).fill_null(b"")))
             held_size += int(total[stop - 1] - done)
             start = stop
             if held_size >= size:
