@@ -30,6 +30,7 @@ from emberline.sources.tables import materialize
 CHUNK_BYTES = 16 << 20
 RANGE_BYTES = 32 << 20  # text per hash range, once there are more than the least number of ranges
 LEAST_RANGE_BITS = 10
+BLOCK_WORDS = 1 << 18  # words that are scored at a time
 _START = np.uint64(0x2545F4914F6CDD1D)  # stands before the first word of a text
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _TARGET, _BACKGROUND, _SCORED = 1, 2, 4
@@ -92,9 +93,14 @@ class Chunk:
 
         def within(grams: np.ndarray, distinct: int) -> np.ndarray:
             place = pa.array(owner * distinct + grams).dictionary_encode().indices.to_numpy()
-            return np.bincount(place)[place] if len(place) else place
+            return np.bincount(place).astype(np.int32)[place]
 
-        return (within(self.word, self.words), within(self.context, self.words + 1), within(self.pair, len(self.pair_word)))
+        word, pair = within(self.word, self.words), within(self.pair, len(self.pair_word))
+        # A word is a context as often as it occurs, but for the end of its text.
+        last = np.repeat(self.word[np.cumsum(self.sizes)[self.sizes > 0] - 1], self.sizes[self.sizes > 0])
+        context = np.ones_like(word)
+        context[1:] = np.where(self.context[1:] == self.words, 1, word[:-1] - (self.context[1:] == last[1:]))
+        return word, context, pair
 
     def losses(self, counts: np.ndarray, total: float, vocabulary: int, scale: float, prior_weight: float,
                own: tuple[np.ndarray, ...], inside: np.ndarray) -> np.ndarray:
@@ -106,13 +112,16 @@ class Chunk:
         """
         n = np.empty(len(counts), np.int64)
         n[self.order] = counts
-        left_out = np.repeat(inside, self.sizes)
-        words, contexts, pairs = ((seen[gram] - mine * left_out) * scale for seen, gram, mine in zip(
-            np.split(n, [self.words, 2 * self.words + 1]), (self.word, self.context, self.pair), own))
-        rest = np.repeat((total - self.sizes * inside) * scale, self.sizes)
-        prior = (words + 1) / (rest + vocabulary + 1)
-        loss = -np.log((pairs + prior_weight * prior) / (contexts + prior_weight))
+        seen = np.split(n, [self.words, 2 * self.words + 1])
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        rest = (total - self.sizes * inside) * scale + vocabulary + 1
+        loss = np.empty(len(owner))
+        for start in range(0, len(owner), BLOCK_WORDS):
+            part = slice(start, start + BLOCK_WORDS)
+            text = owner[part]
+            words, contexts, pairs = ((count[gram[part]] - mine[part] * inside[text]) * scale for count, gram, mine in zip(
+                seen, (self.word, self.context, self.pair), own))
+            loss[part] = -np.log((pairs + prior_weight * (words + 1) / rest[text]) / (contexts + prior_weight))
         return np.bincount(owner, loss, len(self.sizes)) / np.maximum(self.sizes, 1)
 
 
