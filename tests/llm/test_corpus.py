@@ -297,6 +297,16 @@ def test_top_k_equals_brute_force(spark, k):
         assert got[q] == [(i, scores[i]) for i in want]
 
 
+def test_top_k_sends_each_query_once_in_rounds_of_a_fixed_size(spark, monkeypatch):
+    """Copies of the queries for every bucket would outgrow the memory of the process that sends them."""
+    rows = spark.range(400).selectExpr("id as vec_id", "array(cast(id % 19 as double), cast(id % 23 as double)) as vector")
+    asked = rows.where("vec_id % 20 = 0")
+    whole = top_k.top_k(asked, rows, k=3, bucket_rows=20, query_rows=4)
+    assert "explode" not in whole._jdf.queryExecution().toString().lower()
+    monkeypatch.setattr(top_k, "SENT_BYTES", 100)
+    assert sorted(top_k.top_k(asked, rows, k=3, bucket_rows=20, query_rows=4).collect()) == sorted(whole.collect())
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = spark.createDataFrame([(1, [0.5, -0.0001]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 0.0]),
                                   (5, [float("inf"), 0.0])], "vec_id long, embedding array<float>")
