@@ -63,6 +63,10 @@ def _split(df: DataFrame, weights, seed: int) -> tuple[DataFrame, DataFrame]:
     return sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
 
 
+def _row_count(counted: DataFrame) -> float:
+    return float(counted.agg(F.sum("n_rows")).first()[0] or 0)
+
+
 def _class_metrics(test_pred: DataFrame) -> tuple[float, float]:
     return M.accuracy_and_f1(test_pred, "label", "prediction")
 
@@ -87,19 +91,21 @@ def random_forest_occurrence(processed: DataFrame, cols=FS.WEATHER28, weights=(0
 def gbt_occurrence(processed: DataFrame, cols=FS.WEATHER28, weights=(0.75, 0.25), seed: int = 42,
                    max_iter: int = 25, max_depth: int = 10, step: float = 0.1,
                    subsample: float = 0.8) -> TrainResult:
-    """Gradient-boosted tree classifier of in_modis on zero-filled weather features."""
-    data = occurrence_input(processed, list(cols))
+    """Gradient-boosted tree classifier of in_modis on zero-filled weather features.
+
+    Each round draws equal rows together.
+    """
+    data = PR.counted_rows(occurrence_input(processed, list(cols)))
     train, test = _split(data, weights, seed)
     pipe = Pipeline(stages=[
         PR.assembler(list(cols)),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                      stepSize=step, subsamplingRate=subsample, seed=seed),
+        GBTClassifier(labelCol="label", featuresCol="features", weightCol="n_rows", maxIter=max_iter,
+                      maxDepth=max_depth, stepSize=step, subsamplingRate=subsample, seed=seed),
     ])
     model = pipe.fit(train)
-    pred = model.transform(test)
+    pred = PR.every_row(model.transform(test))
     acc, _ = _class_metrics(pred)
-    return TrainResult(model, pred, [("accuracy", acc), ("n_train", float(train.count())),
-                                     ("n_test", float(test.count()))])
+    return TrainResult(model, pred, [("accuracy", acc), ("n_train", _row_count(train)), ("n_test", _row_count(test))])
 
 
 LOGISTIC_GRID = {"maxIter": [10, 20, 50], "regParam": [0.01, 0.1, 0.5], "elasticNetParam": [0.0, 0.5, 1.0]}

@@ -206,6 +206,23 @@ def test_other_classifiers_find_the_planted_signal(planted):
     assert min(accuracies) > max(base, 1 - base) + 0.1, accuracies
 
 
+@pytest.mark.parametrize("train, estimator", [
+    (lambda rows: MD.gbt_occurrence(rows, cols=["temperature_2m_max"], max_iter=2, max_depth=2), MD.GBTClassifier),
+])
+def test_models_read_equal_rows_once(planted, monkeypatch, train, estimator):
+    """The detections of a day share its weather; a model must not have to read that weather for each of them."""
+    fit, read = estimator._fit, []
+
+    def counting(self, rows):
+        read.append((rows.count(), rows.agg(F.sum(self.getWeightCol())).first()[0]))
+        return fit(self, rows)
+
+    monkeypatch.setattr(estimator, "_fit", counting)
+    once, many = planted.limit(200).localCheckpoint(), 20
+    train(once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(many)))).drop("copy"))
+    assert read and all(n <= 200 and weight == many * n for n, weight in read), read
+
+
 def test_preparation_tables_hold_hand_counted_values(spark):
     rows = spark.createDataFrame([("train", 1.0), ("train", 3.0), ("train", None), ("test", 100.0), ("test", None)],
                                  "side string, x double")
