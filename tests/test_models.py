@@ -225,6 +225,19 @@ def test_models_read_equal_rows_once(planted, monkeypatch, train, estimator):
     assert read and all(n <= 200 and weight == many * n for n, weight in read), read
 
 
+def test_scoring_judges_equal_rows_once_and_returns_them_all(spark, planted, monkeypatch, scratch_dir):
+    from emberline.plans import modeling
+    path = os.path.join(scratch_dir, "forest")
+    MD.random_forest_occurrence(planted, num_trees=2, max_depth=3).model.save(path)
+    rows = planted.limit(100).localCheckpoint()
+    monkeypatch.setattr(modeling, "processed", lambda *_: rows.unionAll(rows).unionAll(rows))
+    transform, judged = PipelineModel.transform, []
+    monkeypatch.setattr(PipelineModel, "transform", lambda self, df: judged.append(df.count()) or transform(self, df))
+    scored = modeling.score_occurrence(spark, "", path)
+    assert judged == [100] and scored.count() == 300
+    assert {r.n for r in scored.groupBy(*scored.columns).agg((F.count("*") % 3).alias("n")).collect()} == {0}
+
+
 def test_preparation_tables_hold_hand_counted_values(spark):
     rows = spark.createDataFrame([("train", 1.0), ("train", 3.0), ("train", None), ("test", 100.0), ("test", None)],
                                  "side string, x double")
