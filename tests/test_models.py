@@ -210,6 +210,8 @@ def test_other_classifiers_find_the_planted_signal(planted):
     (lambda rows: MD.gbt_occurrence(rows, cols=["temperature_2m_max"], max_iter=2, max_depth=2), MD.GBTClassifier),
     (lambda rows: MD.logistic_occurrence_tuned(rows, cols=["temperature_2m_max"], folds=2, grid={"maxIter": [2]}), MD.LogisticRegression),
     (lambda rows: MD.random_forest_occurrence(rows, cols=["temperature_2m_max"], num_trees=2, max_depth=2), MD.RandomForestClassifier),
+    (lambda rows: MD.two_stage_frp(rows, cols=["temperature_2m_max"]), MD.GBTClassifier),
+    (lambda rows: MD.two_stage_frp(rows, cols=["temperature_2m_max"]), MD.GBTRegressor),
 ])
 def test_models_read_equal_rows_once(planted, monkeypatch, train, estimator):
     """The detections of a day share its weather; a model must not have to read that weather for each of them."""
