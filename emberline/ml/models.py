@@ -197,8 +197,8 @@ def logistic_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int
 def svm_occurrence_tuned(processed: DataFrame, cols=FS.LINEAR15, seed: int = 123, folds: int = 3,
                          grid: dict | None = None, parallelism: int = 4) -> TrainResult:
     """Linear SVM tuned by keyed three-fold cross-validation on AUC, then refit."""
-    data = linear_input(processed, cols)
-    est = LinearSVC(labelCol="label", featuresCol="features")
+    data = PR.counted_rows(linear_input(processed, cols))
+    est = LinearSVC(labelCol="label", featuresCol="features", weightCol="n_rows")
     model, best, pred, train, _ = _tuned_classifier(processed, est, grid or SVM_GRID, cols, seed,
                                                      folds, parallelism, data=data)
     acc, _ = _class_metrics(pred)
