@@ -213,6 +213,7 @@ def test_other_classifiers_find_the_planted_signal(planted):
     (lambda rows: MD.two_stage_frp(rows, cols=["temperature_2m_max"]), MD.GBTClassifier),
     (lambda rows: MD.two_stage_frp(rows, cols=["temperature_2m_max"]), MD.GBTRegressor),
     (lambda rows: MD.svm_occurrence_tuned(rows, cols=["temperature_2m_max"], folds=2, grid={"maxIter": [2]}), MD.LinearSVC),
+    (lambda rows: SEL.forest_importance(rows, cols=["temperature_2m_max"]), SEL.RandomForestRegressor),
 ])
 def test_models_read_equal_rows_once(planted, monkeypatch, train, estimator):
     """The detections of a day share its weather; a model must not have to read that weather for each of them."""
