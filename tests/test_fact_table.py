@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from emberline.operators import episodes, joins, rolling, spatial
 from emberline.plans import fact_table as FTB
 from emberline.sources import schemas as S
+from emberline.sources import tables
 
 SITES = [
     (1, "Kelowna", 49.888, -119.496, 0.5),
@@ -156,6 +158,32 @@ def test_range_partitioned_and_single_window_fact_tables_agree(spark, odd_tables
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_days_in_any_order_give_the_same_fact_table(spark, odd_tables):
+    """Same rows as one window per city, with days of several weather rows, without weather and without a date."""
+    detections, weather = tables.read_detections(spark, odd_tables), tables.read_weather(spark, odd_tables)
+    found = FTB.tagged(detections, tables.read_sites(spark, odd_tables))
+    by_day = FTB.processed_by_day(found, weather)
+    single = FTB.processed(joins.combine_fire_weather(found, weather), city_rows_bound=0)
+    assert by_day.exceptAll(single).isEmpty() and single.exceptAll(by_day).isEmpty()
+
+
+def test_busy_days_are_not_ordered(spark, monkeypatch):
+    """Of many detections on a day only its first rows reach a window; all get their sum."""
+    sites = spark.createDataFrame([(1, "Centre", 50.0, -120.0, 0.5)], S.SITE_SCHEMA)
+    rows = [(50 + k / 1000, -120.0, 300.0, 1.0, 1.0, f"2021-07-0{day}", "1200", "Terra", "MODIS", 80, "6.1", 290.0, 5.0, "D", 0)
+            for day in (1, 2) for k in range(200)]
+    found = FTB.tagged(spark.createDataFrame(rows, S.DETECTION_SCHEMA), sites)
+    weather = weather_rows(spark, "Centre", [dt.date(2021, 7, 1), dt.date(2021, 7, 2)]).withColumn(
+        "precipitation_sum", F.dayofmonth("date").cast("double"))
+    seen = []
+    real = rolling.rolling_sum_rows_simple
+    monkeypatch.setattr(rolling, "rolling_sum_rows_simple", lambda df, **kwargs: seen.append(df.count()) or real(df, **kwargs))
+    result = FTB.processed_by_day(found, weather)
+    sums = Counter(r[0] for r in result.where("day(date) = 2").select("new_cumulative_precipitation").collect())
+    assert seen == [12]
+    assert sums == {8.0: 1, 9.0: 1, 10.0: 1, 11.0: 1, 12.0: 1, 13.0: 1, 14.0: 194}
+
+
 def test_weather_gaps_and_season_bounds(spark):
     from emberline.plans import reports, weather as WX
     days = [dt.date(2021, 7, 1), dt.date(2021, 7, 2), dt.date(2021, 7, 5), dt.date(2021, 7, 6), dt.date(2021, 7, 6)]
