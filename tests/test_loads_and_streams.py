@@ -114,6 +114,21 @@ def test_stream_tagging_survives_restart(spark, scratch_dir):
     assert by_day() == {1: 3, 2: 2}
 
 
+def test_stream_keeps_the_earliest_of_many_copies(spark, scratch_dir):
+    """Copies of one micro-batch are reduced in groups of many detections, not by one Python call for each."""
+    landing, out, ck = (os.path.join(scratch_dir, k) for k in ("landing", "first", "ck"))
+    rows = [landed(50.0 + k / 1000, 1, "0930", day, frp=None if k % 2 else math.nan) for day in (7, 3, 5) for k in range(40)]
+    spark.createDataFrame(rows, S.LANDED_DETECTION_SCHEMA).write.parquet(landing)
+    first = SD.first_deliveries(validate.normalised(validate.checked(SD.landed_stream(spark, landing))))
+    plan = first._jdf.queryExecution().logical().toString()
+    assert "WithState" not in plan and "Deduplicate" in plan
+    first.writeStream.option("checkpointLocation", ck).trigger(availableNow=True).start(out).awaitTermination()
+    got = spark.read.schema(first.schema).parquet(out)
+    expected = validate.validate_detections(spark.createDataFrame(rows, S.LANDED_DETECTION_SCHEMA))[0]
+    assert got.count() == 40
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def test_stream_payload_load(spark, scratch_dir):
     table, landing, ck = (os.path.join(scratch_dir, k) for k in ("weather", "landing", "ck"))
     spark.createDataFrame([weather_row("A", 0)], S.WEATHER_SCHEMA).write.parquet(table)
