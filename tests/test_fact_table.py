@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from emberline.operators import episodes, joins, rolling, spatial
 from emberline.plans import fact_table as FTB
 from emberline.sources import schemas as S
-from emberline.sources import tables
 
 SITES = [
     (1, "Kelowna", 49.888, -119.496, 0.5),
@@ -158,13 +157,20 @@ def test_range_partitioned_and_single_window_fact_tables_agree(spark, odd_tables
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_days_in_any_order_give_the_same_fact_table(spark, odd_tables):
+def test_few_ordered_rows_give_the_same_fact_table(spark):
     """Same rows as one window per city, with days of several weather rows, without weather and without a date."""
-    detections, weather = tables.read_detections(spark, odd_tables), tables.read_weather(spark, odd_tables)
-    found = FTB.tagged(detections, tables.read_sites(spark, odd_tables))
-    by_day = FTB.processed_by_day(found, weather)
+    rng = random.Random(5)
+    days = [dt.date(2021, 7, d) for d in range(1, 13)]
+    rows = [(50 + rng.randrange(9) / 100, -120 + rng.randrange(3) / 100, 300.0 + rng.randrange(3), 1.0, 1.0,
+             rng.choice([*map(str, days), "no date"]), "1200", "Terra", "MODIS", 80, "6.1", 290.0, 5.0, "D", 0) for _ in range(250)]
+    found = FTB.tagged(spark.createDataFrame(rows, S.DETECTION_SCHEMA), sites_df(spark))
+    weather = weather_rows(spark, "Centre", days[:4], 0.1).unionByName(weather_rows(spark, "Centre", days[3:9], 0.7)).unionByName(
+        weather_rows(spark, "Kelowna", days, None)).unionByName(weather_rows(spark, "Centre", [dt.date(2021, 7, 20)], 3.0))
     single = FTB.processed(joins.combine_fire_weather(found, weather), city_rows_bound=0)
-    assert by_day.exceptAll(single).isEmpty() and single.exceptAll(by_day).isEmpty()
+    one_row_a_day = weather.where("not (city = 'Centre' and precipitation_sum = 0.1 and day(date) = 4)")
+    plain = FTB.processed(joins.combine_fire_weather(found, one_row_a_day), city_rows_bound=0)
+    for by_day, expected in ((FTB.processed_by_day(found, weather), single), (FTB.processed_by_day(found, one_row_a_day), plain)):
+        assert by_day.exceptAll(expected).isEmpty() and expected.exceptAll(by_day).isEmpty()
 
 
 def test_busy_days_are_not_ordered(spark, monkeypatch):
