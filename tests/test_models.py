@@ -196,6 +196,17 @@ def test_boosting_goes_on_after_a_stop(spark, scratch_dir, monkeypatch):
     assert errors[0] == errors[1] < 0.2 * rows.selectExpr("var_pop(label)").first()[0]
 
 
+def test_boosting_counts_a_row_as_often_as_it_says(spark, scratch_dir):
+    """Equal features given once, with their number and mean label, lead to the trees of the single rows."""
+    rows = VectorAssembler(inputCols=["a"], outputCol="features").transform(spark.range(400).selectExpr(
+        "floor(sqrt(id)) as a", "cast(id % 5 + floor(sqrt(id)) * floor(sqrt(id)) as double) as label")).select("features", "label").coalesce(1)
+    equal = rows.groupBy("features").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("n_rows")).coalesce(1)
+    single, counted = (boosting.boost(df, os.path.join(scratch_dir, name), rounds=3, depth=2, share=1.0)
+                       for name, df in (("single", rows), ("counted", equal)))
+    said = [[r.prediction for r in model.transform(equal).orderBy("label").collect()] for model in (single, counted)]
+    assert said[0] == pytest.approx(said[1]) and len(set(said[0])) > 3
+
+
 def test_other_classifiers_find_the_planted_signal(planted):
     base = planted.agg(F.avg(F.col("in_modis").cast("double"))).first()[0]
     cols = ["temperature_2m_max", "sunshine_duration"]
@@ -213,6 +224,7 @@ def test_other_classifiers_find_the_planted_signal(planted):
     (lambda rows: MD.two_stage_frp(rows, cols=["temperature_2m_max"]), MD.GBTClassifier),
     (lambda rows: MD.svm_occurrence_tuned(rows, cols=["temperature_2m_max"], folds=2, grid={"maxIter": [2]}), MD.LinearSVC),
     (lambda rows: SEL.forest_importance(rows, cols=["temperature_2m_max"]), SEL.RandomForestRegressor),
+    (lambda rows: MD.boosted_confidence(rows, max_iter=2), boosting.RandomForestRegressor),
 ])
 def test_models_read_equal_rows_once(planted, monkeypatch, train, estimator):
     """The detections of a day share its weather; a model must not have to read that weather for each of them."""
