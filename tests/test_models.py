@@ -240,6 +240,33 @@ def test_models_read_equal_rows_once(planted, monkeypatch, train, estimator):
     assert read and all(n <= 200 and weight == many * n for n, weight in read), read
 
 
+def test_compared_models_read_equal_rows_once(spark, planted, monkeypatch):
+    """Only the perceptron, which knows no weights, reads every row."""
+    from emberline.plans import modeling
+    once, many = planted.limit(200).localCheckpoint(), 20
+    monkeypatch.setattr(modeling, "processed", lambda *_: once.withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.lit(many)))).drop("copy"))
+    monkeypatch.setattr(MD, "LOGISTIC_GRID", {"maxIter": [2]})
+    monkeypatch.setattr(MD, "SVM_GRID", {"maxIter": [2]})
+    read = {}
+
+    def counting(estimator):
+        fit = estimator._fit
+
+        def run(self, rows):
+            read.setdefault(estimator.__name__, []).append(rows.count())
+            short = {"numTrees": 2, "maxIter": 2}
+            return fit(self.copy({self.getParam(p): n for p, n in short.items() if self.hasParam(p)}), rows)
+        monkeypatch.setattr(estimator, "_fit", run)
+
+    for estimator in (MD.RandomForestClassifier, MD.GBTClassifier, MD.LogisticRegression, MD.LinearSVC, MD.MultilayerPerceptronClassifier):
+        counting(estimator)
+    compared = modeling.occurrence_model_comparison(spark, "").collect()
+    assert len(compared) == 5 and sum(r.is_best for r in compared) == 1
+    assert max(read.pop("MultilayerPerceptronClassifier")) > 200
+    assert len(read) == 4 and max(max(counts) for counts in read.values()) <= 200, read
+
+
 def test_scoring_judges_equal_rows_once_and_returns_them_all(spark, planted, monkeypatch, scratch_dir):
     from emberline.plans import modeling
     path = os.path.join(scratch_dir, "forest")
