@@ -240,8 +240,8 @@ def test_models_read_equal_rows_once(planted, monkeypatch, train, estimator):
     assert read and all(n <= 200 and weight == many * n for n, weight in read), read
 
 
-def test_compared_models_read_equal_rows_once(spark, planted, monkeypatch):
-    """Only the perceptron, which knows no weights, reads every row."""
+def test_compared_linear_models_read_equal_rows_once(spark, planted, monkeypatch):
+    """Trees draw single rows and the perceptron knows no weights, so these read every row."""
     from emberline.plans import modeling
     once, many = planted.limit(200).localCheckpoint(), 20
     monkeypatch.setattr(modeling, "processed", lambda *_: once.withColumn(
@@ -263,8 +263,8 @@ def test_compared_models_read_equal_rows_once(spark, planted, monkeypatch):
         counting(estimator)
     compared = modeling.occurrence_model_comparison(spark, "").collect()
     assert len(compared) == 5 and sum(r.is_best for r in compared) == 1
-    assert max(read.pop("MultilayerPerceptronClassifier")) > 200
-    assert len(read) == 4 and max(max(counts) for counts in read.values()) <= 200, read
+    linear = {"LogisticRegression", "LinearSVC"}
+    assert len(read) == 5 and {name for name, counts in read.items() if max(counts) <= 200} == linear, read
 
 
 def test_scoring_judges_equal_rows_once_and_returns_them_all(spark, planted, monkeypatch, scratch_dir):
