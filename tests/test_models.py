@@ -10,12 +10,14 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import functions as F
 
 from emberline.ml import boosting
 from emberline.ml import features as FS
 from emberline.ml import models as MD
+from emberline.ml import perceptron
 from emberline.ml import prepare as PR
 from emberline.ml import selection as SEL
 from emberline.operators.moments import column_moments
@@ -240,8 +242,39 @@ def test_models_read_equal_rows_once(planted, monkeypatch, train, estimator):
     assert read and all(n <= 200 and weight == many * n for n, weight in read), read
 
 
+def test_perceptron_reads_equal_rows_once(planted, monkeypatch):
+    fit, read = perceptron.fit, []
+
+    def counting(rows, *settings):
+        read.append((rows.count(), rows.agg(F.sum("n_rows")).first()[0]))
+        return fit(rows, *settings)
+
+    monkeypatch.setattr(perceptron, "fit", counting)
+    once, many = planted.limit(200).localCheckpoint(), 20
+    found = MD.mlp_occurrence(once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(many)))).drop("copy"),
+                              cols=["temperature_2m_max"], hidden=(2,), max_iter=2)
+    assert read and all(n <= 200 and weight == many * n for n, weight in read), read
+    assert found.test_predictions.count() == many * 200 - read[0][1]
+
+
+def test_perceptron_fits_as_well_as_sparks_own(planted):
+    """Both start from the same weights and lower the same loss; a row given three times counts like three rows."""
+    rows = VectorAssembler(inputCols=["temperature_2m_max"], outputCol="raw").transform(planted.select(
+        PR.label_column("in_modis").alias("label"), "temperature_2m_max"))
+    rows = StandardScaler(inputCol="raw", outputCol="features").fit(rows).transform(rows).select("features", "label").cache()
+    own = MultilayerPerceptronClassifier(layers=[1, 3, 2], maxIter=60, seed=5).fit(rows)
+    models = [own, *(perceptron.fit(rows.withColumn("n_rows", F.lit(n)), [1, 3, 2], 60, 5) for n in (1.0, 3.0))]
+
+    def loss(model):
+        said = [(r.probability[int(r.label)]) for r in model.transform(rows).select("label", "probability").collect()]
+        return -np.log(said).mean()
+
+    losses = [loss(model) for model in models]
+    assert losses[1] == pytest.approx(losses[0], rel=0.02) and losses[2] == pytest.approx(losses[1], rel=1e-3), losses
+
+
 def test_compared_linear_models_read_equal_rows_once(spark, planted, monkeypatch):
-    """Trees draw single rows and the perceptron knows no weights, so these read every row."""
+    """The perceptron does so too; trees draw single rows, so these read every row."""
     from emberline.plans import modeling
     once, many = planted.limit(200).localCheckpoint(), 20
     monkeypatch.setattr(modeling, "processed", lambda *_: once.withColumn(
@@ -259,12 +292,18 @@ def test_compared_linear_models_read_equal_rows_once(spark, planted, monkeypatch
             return fit(self.copy({self.getParam(p): n for p, n in short.items() if self.hasParam(p)}), rows)
         monkeypatch.setattr(estimator, "_fit", run)
 
-    for estimator in (MD.RandomForestClassifier, MD.GBTClassifier, MD.LogisticRegression, MD.LinearSVC, MD.MultilayerPerceptronClassifier):
+    for estimator in (MD.RandomForestClassifier, MD.GBTClassifier, MD.LogisticRegression, MD.LinearSVC):
         counting(estimator)
+    fit = perceptron.fit
+
+    def short_fit(rows, sizes, max_iter, *settings):
+        read["perceptron"] = [rows.count()]
+        return fit(rows, sizes, 2, *settings)
+    monkeypatch.setattr(perceptron, "fit", short_fit)
     compared = modeling.occurrence_model_comparison(spark, "").collect()
     assert len(compared) == 5 and sum(r.is_best for r in compared) == 1
-    linear = {"LogisticRegression", "LinearSVC"}
-    assert len(read) == 5 and {name for name, counts in read.items() if max(counts) <= 200} == linear, read
+    weighted = {"LogisticRegression", "LinearSVC", "perceptron"}
+    assert len(read) == 5 and {name for name, counts in read.items() if max(counts) <= 200} == weighted, read
 
 
 def test_scoring_judges_equal_rows_once_and_returns_them_all(spark, planted, monkeypatch, scratch_dir):
