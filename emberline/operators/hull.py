@@ -6,17 +6,21 @@ point of each x in a group, every task reduces those it holds to the hull vertic
 of each group, and only the vertices are shuffled and merged per group.  The merge input is
 bounded by the number of tasks times the hull size, not by the group size.
 
-The kernel is Andrew's monotone chain (1979) in NumPy; the area is the shoelace
+Rows are sorted by group first, so that a task passes over them once and holds one hull at a time.
+
+The kernel is Andrew's monotone chain (1979); the area is the shoelace
 formula.  Longitude is x and latitude is y; areas are in square degrees.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +30,9 @@ from pyspark.sql import types as T
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Point = tuple[float, float]
+POINTS_AT_ONCE = 10_000
+
 
 def hull_vertices(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vertices of the convex hull, counter-clockwise, without repeats.
@@ -33,32 +40,28 @@ def hull_vertices(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     Fewer than three distinct points are returned as they are (deduplicated);
     collinear points reduce to the two extremes.
     """
-    pts = np.unique(np.column_stack([x, y]).astype(float), axis=0)  # sorted by x, then y
-    if len(pts) <= 2:
-        return pts[:, 0], pts[:, 1]
-    # Only the lowest and highest point of each x can be a vertex.
-    first = np.flatnonzero(np.r_[True, pts[1:, 0] != pts[:-1, 0]])
-    last = np.r_[first[1:] - 1, len(pts) - 1]
-    pts = pts[np.unique(np.r_[first, last])]
+    hull = np.array(_hull(zip(np.asarray(x, float).tolist(), np.asarray(y, float).tolist()))).reshape(-1, 2)
+    return hull[:, 0], hull[:, 1]
+
+
+def _hull(points: Iterable[Point]) -> list[Point]:
+    """As ``hull_vertices``, for plain numbers: most groups are small, and arrays would cost more than the work."""
+    pts = sorted(set(points))
     if len(pts) <= 2:
-        return pts[:, 0], pts[:, 1]
+        return pts
 
-    def chain(points: np.ndarray) -> list[np.ndarray]:
-        out: list[np.ndarray] = []
+    def half(points: Iterable[Point]) -> list[Point]:
+        out: list[Point] = []
         for p in points:
             while len(out) >= 2:
                 o, a = out[-2], out[-1]
-                cross = (a[0] - o[0]) * (p[1] - o[1]) - (a[1] - o[1]) * (p[0] - o[0])
-                if cross > 0:
+                if (a[0] - o[0]) * (p[1] - o[1]) - (a[1] - o[1]) * (p[0] - o[0]) > 0:
                     break
                 out.pop()
             out.append(p)
         return out
 
-    lower = chain(pts)
-    upper = chain(pts[::-1])
-    hull = np.array(lower[:-1] + upper[:-1])
-    return hull[:, 0], hull[:, 1]
+    return half(pts)[:-1] + half(reversed(pts))[:-1]
 
 
 def polygon_area(x: np.ndarray, y: np.ndarray) -> float:
@@ -68,30 +71,26 @@ def polygon_area(x: np.ndarray, y: np.ndarray) -> float:
     return float(abs(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1))) / 2.0)
 
 
-def _partial_hulls(keys: list[str], xcol: str, ycol: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Per task: keep only the hull vertices seen so far for each group.  A group
-        # without any valid point keeps an empty hull, emitted as one NaN marker row.
-        kept: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            valid = pdf[xcol].notna() & pdf[ycol].notna()
-            for key, g in pdf.assign(_valid=valid).groupby(keys, sort=False, dropna=False):
-                key = tuple(None if pd.isna(k) else k for k in (key if isinstance(key, tuple) else (key,)))
-                g = g[g["_valid"]]
-                x, y = g[xcol].to_numpy(float), g[ycol].to_numpy(float)
-                if key in kept:
-                    px, py = kept[key]
-                    x, y = np.concatenate([px, x]), np.concatenate([py, y])
-                kept[key] = hull_vertices(x, y) if len(x) else (x, y)
-        for key, (x, y) in kept.items():
-            if not len(x):
-                x, y = np.array([np.nan]), np.array([np.nan])
-            out = pd.DataFrame({xcol: x, ycol: y})
-            for k, v in zip(keys, key):
-                out[k] = v
-            yield out[keys + [xcol, ycol]]
+def _hulls(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list[Point]]]:
+    """Key and hull of each group in rows (keys, x, y) whose groups lie together; a group without a valid point has an empty hull."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for key, group in groupby(rows, key=lambda row: row[:-2]):
+        hull: list[Point] = []
+        while some := list(islice(group, POINTS_AT_ONCE)):
+            hull = _hull(hull + [(x, y) for *_, x, y in some if x is not None and y is not None and x == x and y == y])
+        yield key, hull
+
+
+def _by_group(result: Callable[[list[Point]], list[tuple]], names: list[str]):
+    """A task that turns sorted rows (keys, x, y) into rows of the keys and what ``result`` makes of each group's hull."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is None:
+            return
+        types = [*first.schema.types[:-2], *[pa.float64()] * (len(names) - len(first.schema.types) + 2)]
+        found = (key + values for key, hull in _hulls(chain([first], batches)) for values in result(hull))
+        while rows := list(islice(found, POINTS_AT_ONCE)):
+            yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names=names)
     return run
 
 
@@ -109,7 +108,7 @@ def partial_hulls(points: DataFrame, keys: list[str], x: str = "longitude", y: s
     ends = points.groupBy(*keys, F.col(x).cast("double").alias(x)).agg(
         F.min(height).alias("_low"), F.max(height).alias("_high"))
     return ends.select(*keys, x, F.explode(F.array_distinct(F.array("_low", "_high"))).alias(y)) \
-        .mapInPandas(_partial_hulls(keys, x, y), vertex_schema)
+        .sortWithinPartitions(*keys, x).mapInArrow(_by_group(lambda hull: hull or [(None, None)], [*keys, x, y]), vertex_schema)
 
 
 def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str = "latitude",
@@ -123,15 +122,11 @@ def hull_area(points: DataFrame, keys: list[str], x: str = "longitude", y: str =
     key_fields = [points.schema[k] for k in keys]
     vertices = partial_hulls(points, keys, x, y)
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        points = pdf.dropna(subset=[x, y])
-        hx, hy = hull_vertices(points[x].to_numpy(float), points[y].to_numpy(float))
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row[out] = [polygon_area(hx, hy)]
-        return pd.DataFrame(row)
+    def area(hull: list[Point]) -> list[tuple]:
+        return [(polygon_area(*np.array(hull).reshape(-1, 2).T),)]
 
     out_schema = T.StructType(key_fields + [T.StructField(out, T.DoubleType())])
-    return vertices.groupBy(*keys).applyInPandas(merge, out_schema)
+    return vertices.repartition(*keys).sortWithinPartitions(*keys, x).mapInArrow(_by_group(area, [*keys, out]), out_schema)
 
 
 def daily_hull_growth(points: DataFrame, keys: list[str], day: str = "date", x: str = "longitude",

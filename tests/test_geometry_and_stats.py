@@ -178,3 +178,15 @@ def test_episode_points_keep_every_point(spark):
     assert (got.first_date, got.last_date, got.n_points) == ("2020-05-01", "2020-05-02", 3)
     assert [tuple(p) for p in got.points] == [(49.0, -120.0), (49.0, -120.0), (50.0, -120.0)]
     assert {tuple(r)[2:] for r in episodes.episode_point_counts(rows).collect()} == {(50.0, -120.0, 1), (49.0, -120.0, 2)}
+
+
+def test_many_hulls_take_one_pass_and_not_one_call_each(spark):
+    """Groups without a key or a valid point are there too, and groups larger than what a task reads at once."""
+    rows = [("a", 1, float(x % 211), float(x % 97)) for x in range(25_000)]
+    rows += [("b", k, x, y) for k in range(300) for x, y in ((0.0, 0.0), (k + 1.0, 0.0), (0.0, 2.0), (float("nan"), 9.0))]
+    rows += [(None, 1, 0.0, 0.0), (None, 1, 1.0, 0.0), (None, 1, 1.0, 1.0), ("c", None, None, 1.0), ("c", 2, 1.0, None)]
+    areas = hull.hull_area(spark.createDataFrame(rows, "city string, part int, longitude double, latitude double"), ["city", "part"])
+    assert "FlatMapGroups" not in areas._jdf.queryExecution().toString()
+    expected = {("a", 1): 210.0 * 96.0, (None, 1): 0.5, ("c", None): 0.0, ("c", 2): 0.0} | {("b", k): k + 1.0 for k in range(300)}
+    found = areas.collect()
+    assert len(found) == len(expected) and {(r.city, r.part): r.hull_area for r in found} == pytest.approx(expected)
