@@ -39,10 +39,11 @@ def test_reports_read_only_needed_columns(spark, small_tables):
 
 def test_only_the_hull_runs_python(spark, small_tables):
     plan = physical(jobs.episode_hull_area(spark, small_tables))
-    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" in plan
+    # Once for the points that a task holds, once for the hulls of all tasks; never once for each episode.
+    assert plan.count("MapInArrow") == 2 and "Pandas" not in plan and "FlatMapGroups" not in plan
     for name in ("intensity_by_city_year", "fire_episodes", "drought_index", "pairwise_distributions"):
         other = physical(getattr(jobs, name)(spark, small_tables))
-        assert "Pandas" not in other and "EvalPython" not in other, name
+        assert "Pandas" not in other and "InArrow" not in other and "EvalPython" not in other, name
 
 
 def test_reports_without_rolling_precipitation_order_no_rows(spark, small_tables):
